@@ -36,7 +36,7 @@ def dense_ids(df: DataFrame, order: list[Column], id_col: str, first_id: int | C
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     base = first_id if isinstance(first_id, Column) else F.lit(first_id)
     numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    new_id = (base + F.col("_offset") + F.bitwise_and("_row", F.lit(_LOW_MASK))).cast("long")
+    new_id = (base + F.col("_offset") + F.col("_row").bitwiseAND(F.lit(_LOW_MASK))).cast("long")
     return numbered.withColumn(id_col, new_id).drop("_row", "_part", "_offset")
 
 

@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.operators import catalog as C
 from reelhouse.operators import genres as G
 from reelhouse.operators import lookup as L
+from reelhouse.operators import quality
 from reelhouse.operators import ratings as RT
-from reelhouse.plans import load, reports
+from reelhouse.plans import etl, load, reports
+from reelhouse.plans import report_runner as report_runner_plan
+from reelhouse.session import work_folder
+from reelhouse.sources.published import read_run_table, write_counted
 from reelhouse.sources.tables import read_catalog, read_lookup, read_ratings
 
 # Load time used by the jobs below, so that their published audit columns are
@@ -172,3 +176,77 @@ def decade_genre_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.user_genre_affinity(_tables(spark, folder, with_lookup=False))
+
+
+# ---- load tables, validation and the full load -------------------------------
+
+def _candidates(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    catalog = read_catalog(spark, folder)
+    genres = load.build_genres(catalog)
+    return {"movies": catalog, "catalog_movies": catalog, "genres": genres,
+            "movie_genres": load.build_movie_genres(catalog, genres), "ratings": read_ratings(spark, folder)}
+
+
+def response_cache_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return L.response_cache_latest(read_lookup(spark, folder))
+
+
+def load_genres_table(spark: SparkSession, folder: str) -> DataFrame:
+    path = work_folder(spark, "genres")
+    write_counted(load.build_genres(read_catalog(spark, folder)), path, "genres")
+    return spark.read.parquet(path)
+
+
+def load_movie_genres_table(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = read_catalog(spark, folder)
+    path = work_folder(spark, "movie_genres")
+    write_counted(load.build_movie_genres(catalog, load.build_genres(catalog)), path, "movie_genres")
+    return spark.read.parquet(path)
+
+
+def load_movies_table(spark: SparkSession, folder: str) -> DataFrame:
+    path = work_folder(spark, "movies")
+    movies = load.build_movies(read_catalog(spark, folder), read_lookup(spark, folder), DEFAULT_LOAD_TS)
+    write_counted(movies, path, "movies")
+    return spark.read.parquet(path)
+
+
+def load_ratings_table(spark: SparkSession, folder: str) -> DataFrame:
+    path = work_folder(spark, "ratings")
+    write_counted(load.build_ratings(read_ratings(spark, folder), DEFAULT_LOAD_TS), path, "ratings")
+    return spark.read.parquet(path)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(_candidates(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _candidates(spark, folder)
+    tables["ratings"] = load.build_ratings(tables["ratings"], DEFAULT_LOAD_TS)
+    return quality.check_unique(tables)
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(_candidates(spark, folder))
+
+
+def movie_etl_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    result = etl.run_load_from_folder(spark, folder, work_folder(spark, "load"), DEFAULT_LOAD_TS)
+    return result.counts_frame(spark)
+
+
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    result = etl.run_load_from_folder(spark, folder, work_folder(spark, "load"), DEFAULT_LOAD_TS)
+    return result.stage_counts_frame(spark)
+
+
+def movie_etl_without_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    result = etl.run_load_from_folder(spark, folder, work_folder(spark, "load"), DEFAULT_LOAD_TS,
+                                      with_lookup=False)
+    return read_run_table(spark, result.run_folder, "movies")
+
+
+def report_runner(spark: SparkSession, folder: str) -> DataFrame:
+    result = etl.run_load_from_folder(spark, folder, work_folder(spark, "load"), DEFAULT_LOAD_TS)
+    return report_runner_plan.run_reports(spark, result.run_folder, work_folder(spark, "reports"))

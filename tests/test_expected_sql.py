@@ -8,6 +8,8 @@ from reelhouse.plans import expected_sql as X
 from reelhouse.plans import jobs
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
+_TS = jobs.DEFAULT_LOAD_TS.strftime("%Y-%m-%d %H:%M:%S+00")
+
 # name -> (job, statement, ordered)
 CASES = {
     "parse_titles": (jobs.parse_titles, X.PARSE_TITLES_SQL, False),
@@ -44,6 +46,14 @@ CASES = {
     "imdb_user_rating_gap": (jobs.imdb_user_rating_gap, X.IMDB_USER_RATING_GAP_SQL, False),
     "decade_genre_share": (jobs.decade_genre_share, X.DECADE_GENRE_SHARE_SQL, False),
     "user_genre_affinity": (jobs.user_genre_affinity, X.USER_GENRE_AFFINITY_SQL, False),
+    "response_cache_latest": (jobs.response_cache_latest, X.RESPONSE_CACHE_LATEST_SQL, False),
+    "load_genres_table": (jobs.load_genres_table, X.LOAD_GENRES_TABLE_SQL, False),
+    "load_movie_genres_table": (jobs.load_movie_genres_table, X.LOAD_MOVIE_GENRES_TABLE_SQL, False),
+    "load_movies_table": (jobs.load_movies_table, X.load_movies_table_sql(_TS), False),
+    "load_ratings_table": (jobs.load_ratings_table, X.load_ratings_table_sql(_TS), False),
+    "check_not_null": (jobs.check_not_null, X.CHECK_NOT_NULL_SQL, False),
+    "check_unique": (jobs.check_unique, X.CHECK_UNIQUE_SQL, False),
+    "check_foreign_keys": (jobs.check_foreign_keys, X.CHECK_FOREIGN_KEYS_SQL, False),
 }
 
 
