@@ -395,8 +395,3 @@ SELECT 'movies' AS table_name, count(*) AS row_count FROM catalog_movies
 UNION ALL SELECT 'genres', count(*) FROM genres
 UNION ALL SELECT 'movie_genres', count(*) FROM movie_genres
 UNION ALL SELECT 'ratings', count(*) FROM user_ratings"""
-
-SCAN_MOVIES_CSV_SQL = "SELECT movie_id AS movieId, title, genres FROM catalog_movies"
-
-SCAN_RATINGS_CSV_SQL = """
-SELECT user_id AS userId, movie_id AS movieId, rating, rated_at AS timestamp FROM user_ratings"""
