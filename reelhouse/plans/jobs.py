@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.operators import approx as A
 from reelhouse.operators import catalog as C
 from reelhouse.operators import genres as G
 from reelhouse.operators import lookup as L
@@ -250,3 +251,22 @@ def movie_etl_without_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def report_runner(spark: SparkSession, folder: str) -> DataFrame:
     result = etl.run_load_from_folder(spark, folder, work_folder(spark, "load"), DEFAULT_LOAD_TS)
     return report_runner_plan.run_reports(spark, result.run_folder, work_folder(spark, "reports"))
+
+
+# ---- approximate aggregates and sampling -------------------------------------
+
+def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_distinct_raters(read_catalog(spark, folder), read_ratings(spark, folder))
+
+
+def approx_median_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = read_catalog(spark, folder)
+    return A.approx_median_by_genre(catalog, read_ratings(spark, folder), G.genre_pairs(catalog))
+
+
+def approx_frequent_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_frequent_movies(read_ratings(spark, folder))
+
+
+def stratified_rating_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return A.stratified_rating_sample(read_catalog(spark, folder), read_ratings(spark, folder))
