@@ -395,3 +395,24 @@ SELECT 'movies' AS table_name, count(*) AS row_count FROM catalog_movies
 UNION ALL SELECT 'genres', count(*) FROM genres
 UNION ALL SELECT 'movie_genres', count(*) FROM movie_genres
 UNION ALL SELECT 'ratings', count(*) FROM user_ratings"""
+
+_CENTRED = """
+latest AS (
+  SELECT user_id, movie_id, rating FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS rn
+    FROM user_ratings r WHERE movie_id IN (SELECT movie_id FROM catalog_movies)) WHERE rn = 1),
+centred AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS c FROM latest)"""
+
+SIMILAR_MOVIES_SQL = _with(_CENTRED, """
+pair_sums AS (
+  SELECT a.movie_id AS movie_id, b.movie_id AS other_movie_id, count(*) AS common_users,
+         sum(a.c * b.c) AS dot, sum(a.c * a.c) AS sq_a, sum(b.c * b.c) AS sq_b
+  FROM centred a JOIN centred b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  GROUP BY a.movie_id, b.movie_id),
+scored AS (
+  SELECT movie_id, other_movie_id, common_users, dot / (sqrt(sq_a) * sqrt(sq_b)) AS similarity
+  FROM pair_sums WHERE common_users >= 20 AND sq_a > 0 AND sq_b > 0)""") + """
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, other_movie_id, similarity, common_users FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id
+                               ORDER BY similarity DESC, common_users DESC, other_movie_id) AS rank
+  FROM scored) WHERE rank <= 10"""

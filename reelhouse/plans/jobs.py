@@ -19,6 +19,7 @@ from reelhouse.operators import genres as G
 from reelhouse.operators import lookup as L
 from reelhouse.operators import quality
 from reelhouse.operators import ratings as RT
+from reelhouse.operators import similarity as S
 from reelhouse.plans import etl, load, reports
 from reelhouse.plans import report_runner as report_runner_plan
 from reelhouse.session import work_folder
@@ -270,3 +271,9 @@ def approx_frequent_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_rating_sample(spark: SparkSession, folder: str) -> DataFrame:
     return A.stratified_rating_sample(read_catalog(spark, folder), read_ratings(spark, folder))
+
+
+# ---- similarity --------------------------------------------------------------
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return S.similar_movies(read_catalog(spark, folder), read_ratings(spark, folder))

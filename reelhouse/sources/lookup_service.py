@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.operators.lookup import KEY, key_match, key_summary, lookup_requests
 from reelhouse.sources.published import path_matches, write_counted
+from reelhouse.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 Fetch = Callable[[str, "int | None"], "tuple[int | None, str | None]"]
 
