@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import approx as A
 from reelhouse.operators import catalog as C
+from reelhouse.operators import minhash as MH
 from reelhouse.operators import genres as G
 from reelhouse.operators import lookup as L
 from reelhouse.operators import quality
@@ -22,7 +23,7 @@ from reelhouse.operators import ratings as RT
 from reelhouse.operators import similarity as S
 from reelhouse.plans import etl, load, reports
 from reelhouse.plans import report_runner as report_runner_plan
-from reelhouse.session import work_folder
+from reelhouse.session import checkpoint_root, work_folder
 from reelhouse.sources.published import read_run_table, write_counted
 from reelhouse.sources.tables import read_catalog, read_lookup, read_ratings
 
@@ -277,3 +278,8 @@ def stratified_rating_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     return S.similar_movies(read_catalog(spark, folder), read_ratings(spark, folder))
+
+
+def similar_movies_minhash(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    return MH.similar_movies_minhash(read_catalog(spark, folder), read_ratings(spark, folder))

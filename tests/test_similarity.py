@@ -49,3 +49,29 @@ def test_blocked_product_equals_pairwise_sums_for_any_block_size(spark):
         got = {(r.item_a, r.item_b): (r.common, round(r.dot, 9), round(r.sq_a, 9), round(r.sq_b, 9))
                for r in blocked_pair_sums(entries, items_per_block, users_per_block).collect()}
         assert got == expected, (items_per_block, users_per_block)
+
+
+JACCARD_SQL = """
+WITH raters AS (
+  SELECT DISTINCT movie_id, user_id FROM user_ratings WHERE movie_id IN (SELECT movie_id FROM catalog_movies)),
+sizes AS (SELECT movie_id, count(*) AS n FROM raters GROUP BY movie_id HAVING count(*) >= 20),
+big AS (SELECT r.* FROM raters r JOIN sizes USING (movie_id)),
+shared AS (
+  SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS s
+  FROM big a JOIN big b ON a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP BY ALL)
+SELECT movie_a, movie_b, s / (sa.n + sb.n - s) AS jaccard
+FROM shared JOIN sizes sa ON sa.movie_id = movie_a JOIN sizes sb ON sb.movie_id = movie_b"""
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_minhash_pairs_within_stated_error(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {(r.movie_a, r.movie_b): r.jaccard for r in jobs.similar_movies_minhash(spark, folder).collect()}
+    truth = {(a, b): j for a, b, j in duck(folder).execute(JACCARD_SQL).fetchall()}
+    assert all(a < b for a, b in got)
+    for pair, est in got.items():
+        true = truth.get(pair, 0.0)
+        assert true >= 0.25, (pair, est, true)
+        assert abs(est - true) <= 0.05, (pair, est, true)
+    strong = [p for p, j in truth.items() if j >= 0.35]
+    assert sum(p in got for p in strong) >= 0.9 * len(strong)
