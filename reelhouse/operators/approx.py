@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.catalog import parse_titles
-from reelhouse.session import checkpoint_root
+from reelhouse.session import materialize
 
 
 def approx_distinct_raters(catalog: DataFrame, ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -66,10 +66,8 @@ def approx_frequent_movies(ratings: DataFrame, support: float = 0.01) -> DataFra
     from that reduced table, and the threshold filter reads it back.  The
     counts are exact, which is within any error budget.
     """
-    checkpoint_root(ratings.sparkSession)
-    per_movie = (ratings.where(F.col("movie_id").isNotNull())
-                 .groupBy("movie_id").agg(F.count("*").alias("est_ratings"))
-                 .checkpoint(eager=True))
+    per_movie = materialize(ratings.where(F.col("movie_id").isNotNull())
+                            .groupBy("movie_id").agg(F.count("*").alias("est_ratings")), "movie-counts")
     total = per_movie.agg(F.sum("est_ratings")).first()[0] or 0
     return per_movie.where(F.col("est_ratings") >= F.lit(support * total))
 

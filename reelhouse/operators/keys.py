@@ -4,8 +4,8 @@ A global ``row_number()`` moves every row into one task.  Instead the rows are
 range-partitioned and sorted by the key (Spark samples the boundaries, so
 heavy key prefixes are split across tasks), tagged with
 ``monotonically_increasing_id`` (partition index in the high bits, position in
-the low 33 bits) and checkpointed so that re-evaluation cannot change the
-partitioning.  Per-partition counts, one row per partition, give running
+the low 33 bits) and written to the checkpoint folder, so that re-evaluation
+cannot change the partitioning.  Per-partition counts, one row per partition, give running
 offsets that are broadcast back; that table's size is bounded by the number
 of partitions, not by the data.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.session import checkpoint_root
+from reelhouse.session import materialize
 
 _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
@@ -26,10 +26,7 @@ def dense_ids(df: DataFrame, order: list[Column], id_col: str, first_id: int | C
 
     Rows equal in every ordering column take consecutive ids in either order.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = (df.orderBy(*order)
-              .withColumn("_row", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), "dense-ids")
     part = F.shiftright("_row", _LOW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

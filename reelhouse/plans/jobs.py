@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.operators import approx as A
 from reelhouse.operators import catalog as C
 from reelhouse.operators import minhash as MH
+from reelhouse.operators import ml as ML
 from reelhouse.operators import genres as G
 from reelhouse.operators import lookup as L
 from reelhouse.operators import quality
@@ -283,3 +284,24 @@ def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
 def similar_movies_minhash(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     return MH.similar_movies_minhash(read_catalog(spark, folder), read_ratings(spark, folder))
+
+
+# ---- models ----------------------------------------------------------------------
+
+def rating_baseline_biases(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.rating_baseline_biases(read_catalog(spark, folder), read_ratings(spark, folder))
+
+
+def als_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.als_recommendations(read_catalog(spark, folder), read_ratings(spark, folder),
+                                  work_folder(spark, "als"))
+
+
+def imdb_rating_regression(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = read_catalog(spark, folder)
+    movies = load.build_movies(catalog, read_lookup(spark, folder), DEFAULT_LOAD_TS)
+    return ML.imdb_rating_regression(movies, read_ratings(spark, folder), G.genre_pairs(catalog))
+
+
+def user_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.user_taste_clusters(read_ratings(spark, folder), G.genre_pairs(read_catalog(spark, folder)))

@@ -48,3 +48,16 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's files."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    This cuts lineage like a reliable checkpoint, in one job (an eager
+    checkpoint computes its plan twice unless cached), and the written
+    table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
