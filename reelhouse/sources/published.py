@@ -64,6 +64,15 @@ def path_matches(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths a glob matches, sorted; empty when none."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath)
+    return sorted(str(s.getPath().toString()) for s in found) if found is not None else []
+
+
 def _read_json_rows(spark: SparkSession, path: str) -> list[Row]:
     """Rows of small JSON records (markers, commits); none when the path is absent."""
     if not path_matches(spark, path):
