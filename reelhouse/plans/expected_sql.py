@@ -416,3 +416,25 @@ SELECT movie_id, CAST(rank AS INTEGER) AS rank, other_movie_id, similarity, comm
   SELECT *, row_number() OVER (PARTITION BY movie_id
                                ORDER BY similarity DESC, common_users DESC, other_movie_id) AS rank
   FROM scored) WHERE rank <= 10"""
+
+REPORT_RUNNER_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({sql})"
+    for name, sql in [("top_movie", TOP_MOVIE_SQL), ("top_genres", TOP_GENRES_SQL),
+                      ("top_director", TOP_DIRECTOR_SQL), ("ratings_by_year", RATINGS_BY_YEAR_SQL),
+                      ("top_movies_with_genres", TOP_MOVIES_WITH_GENRES_SQL),
+                      ("ratings_by_decade", RATINGS_BY_DECADE_SQL), ("enriched_preview", ENRICHED_PREVIEW_SQL)])
+
+# The frequent-movie counts are exact, so the statement states them exactly.
+FREQUENT_MOVIES_SQL = """
+WITH per AS (SELECT movie_id, count(*) AS est_ratings FROM user_ratings WHERE movie_id IS NOT NULL GROUP BY movie_id)
+SELECT movie_id, est_ratings FROM per WHERE est_ratings >= 0.01 * (SELECT sum(est_ratings) FROM per)"""
+
+# The median is read exactly at rank ceil(n / 2) of each genre's ratings.
+MEDIAN_BY_GENRE_SQL = _with(GENRES_CTE, """
+rated AS (SELECT p.genre_name, r.rating FROM user_ratings r JOIN catalog_movies m ON r.movie_id = m.movie_id
+          JOIN pairs p ON p.movie_id = r.movie_id),
+ranked AS (SELECT genre_name, rating, row_number() OVER (PARTITION BY genre_name ORDER BY rating) AS pos,
+                  count(*) OVER (PARTITION BY genre_name) AS n FROM rated)""") + """
+SELECT genre_name, any_value(n) AS ratings, any_value(rating) FILTER (WHERE pos = CAST(ceil(n / 2) AS BIGINT))
+       AS approx_median
+FROM ranked GROUP BY genre_name"""

@@ -54,6 +54,12 @@ CASES = {
     "check_not_null": (jobs.check_not_null, X.CHECK_NOT_NULL_SQL, False),
     "check_unique": (jobs.check_unique, X.CHECK_UNIQUE_SQL, False),
     "check_foreign_keys": (jobs.check_foreign_keys, X.CHECK_FOREIGN_KEYS_SQL, False),
+    "report_runner": (jobs.report_runner, X.REPORT_RUNNER_SQL, False),
+    "approx_frequent_movies": (jobs.approx_frequent_movies, X.FREQUENT_MOVIES_SQL, False),
+    "approx_median_by_genre": (jobs.approx_median_by_genre, X.MEDIAN_BY_GENRE_SQL, False),
+    "movie_etl_full_refresh": (jobs.movie_etl_full_refresh, X.MOVIE_ETL_FULL_REFRESH_SQL, False),
+    "row_counts": (jobs.row_counts, X.ROW_COUNTS_SQL, False),
+    "movie_etl_without_lookup": (jobs.movie_etl_without_lookup, X.movies_without_lookup_sql(_TS), False),
 }
 
 
