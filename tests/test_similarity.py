@@ -45,10 +45,10 @@ def test_blocked_product_equals_pairwise_sums_for_any_block_size(spark):
                     expected[(a, b)] = (len(common), round(sum(by_item[a][u] * by_item[b][u] for u in common), 9),
                                         round(sum(by_item[a][u] ** 2 for u in common), 9),
                                         round(sum(by_item[b][u] ** 2 for u in common), 9))
-    for items_per_block, users_per_block in [(1000, 1000), (7, 4), (1, 1)]:
+    for items_per_block, entries_per_cell in [(1000, 10_000), (7, 40), (1, 1)]:
         got = {(r.item_a, r.item_b): (r.common, round(r.dot, 9), round(r.sq_a, 9), round(r.sq_b, 9))
-               for r in blocked_pair_sums(entries, items_per_block, users_per_block).collect()}
-        assert got == expected, (items_per_block, users_per_block)
+               for r in blocked_pair_sums(entries, items_per_block, entries_per_cell).collect()}
+        assert got == expected, (items_per_block, entries_per_cell)
 
 
 JACCARD_SQL = """
