@@ -124,3 +124,42 @@ def ratings_by_month(ratings: DataFrame) -> DataFrame:
     return (ratings.groupBy(month.alias("month"))
             .agg(F.count("*").alias("ratings"), F.count_distinct("user_id").alias("users"),
                  F.avg("rating").alias("avg_rating")))
+
+
+# The feed allowed whole stars only before this day (UTC); later ratings use half steps.
+HALF_STARS_FROM = "2003-02-18"
+
+
+def rating_scale_check(ratings: DataFrame) -> DataFrame:
+    """Per UTC year of the event: ratings that break the star scale.
+
+    half_stars_early counts non-whole ratings before half stars existed;
+    out_of_range counts values outside 0.5 to 5.0 (0.0 included); off_grid
+    counts values that are not a multiple of 0.5.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    whole = F.col("rating") == F.floor("rating")
+    return (ratings.groupBy(F.year(day).alias("year"))
+            .agg(F.count("*").alias("ratings"),
+                 F.count_if((day < F.lit(HALF_STARS_FROM).cast("date")) & ~whole).alias("half_stars_early"),
+                 F.count_if((F.col("rating") < 0.5) | (F.col("rating") > 5.0)).alias("out_of_range"),
+                 F.count_if(F.col("rating") * 2 != F.floor(F.col("rating") * 2)).alias("off_grid")))
+
+
+def rerating_changes(ratings: DataFrame) -> DataFrame:
+    """Per (user, movie) rated with more than one distinct value: first, latest and the change.
+
+    First is the earliest event (ties to the lowest value), latest the newest
+    (ties to the highest), whatever the arrival order.
+    """
+    return (ratings.where(F.col("movie_id").isNotNull())
+            .groupBy("user_id", "movie_id")
+            .agg(F.count("*").alias("versions"), F.count_distinct("rating").alias("_values"),
+                 F.min(F.struct("rated_at", "rating")).alias("_first"),
+                 F.max(F.struct("rated_at", "rating")).alias("_latest"))
+            .where(F.col("_values") > 1)
+            .select("user_id", "movie_id", "versions", F.col("_first.rating").alias("first_rating"),
+                    F.col("_latest.rating").alias("latest_rating"),
+                    (F.col("_latest.rating") - F.col("_first.rating")).alias("change"),
+                    F.col("_first.rated_at").alias("first_rated_at"),
+                    F.col("_latest.rated_at").alias("latest_rated_at")))

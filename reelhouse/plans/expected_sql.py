@@ -438,3 +438,28 @@ ranked AS (SELECT genre_name, rating, row_number() OVER (PARTITION BY genre_name
 SELECT genre_name, any_value(n) AS ratings, any_value(rating) FILTER (WHERE pos = CAST(ceil(n / 2) AS BIGINT))
        AS approx_median
 FROM ranked GROUP BY genre_name"""
+
+RATING_SCALE_CHECK_SQL = """
+SELECT CAST(year(DATE '1970-01-01' + CAST(rated_at // 86400 AS INTEGER)) AS INTEGER) AS year, count(*) AS ratings,
+       count(*) FILTER (WHERE DATE '1970-01-01' + CAST(rated_at // 86400 AS INTEGER) < DATE '2003-02-18'
+                        AND rating <> floor(rating)) AS half_stars_early,
+       count(*) FILTER (WHERE rating < 0.5 OR rating > 5.0) AS out_of_range,
+       count(*) FILTER (WHERE rating * 2 <> floor(rating * 2)) AS off_grid
+FROM user_ratings GROUP BY 1"""
+
+RERATING_CHANGES_SQL = """
+WITH ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at, rating) AS first_pos,
+         row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS last_pos,
+         count(*) OVER (PARTITION BY user_id, movie_id) AS versions
+  FROM user_ratings WHERE movie_id IS NOT NULL),
+pairs AS (
+  SELECT user_id, movie_id, any_value(versions) AS versions, count(DISTINCT rating) AS n_values,
+         any_value(rating) FILTER (WHERE first_pos = 1) AS first_rating,
+         any_value(rating) FILTER (WHERE last_pos = 1) AS latest_rating,
+         any_value(rated_at) FILTER (WHERE first_pos = 1) AS first_rated_at,
+         any_value(rated_at) FILTER (WHERE last_pos = 1) AS latest_rated_at
+  FROM ordered GROUP BY user_id, movie_id)
+SELECT user_id, movie_id, versions, first_rating, latest_rating, latest_rating - first_rating AS change,
+       first_rated_at, latest_rated_at
+FROM pairs WHERE n_values > 1"""

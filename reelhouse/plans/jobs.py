@@ -305,3 +305,11 @@ def imdb_rating_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return ML.user_taste_clusters(read_ratings(spark, folder), G.genre_pairs(read_catalog(spark, folder)))
+
+
+def rating_scale_check(spark: SparkSession, folder: str) -> DataFrame:
+    return RT.rating_scale_check(read_ratings(spark, folder))
+
+
+def rerating_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return RT.rerating_changes(read_ratings(spark, folder))

@@ -55,6 +55,8 @@ CASES = {
     "check_unique": (jobs.check_unique, X.CHECK_UNIQUE_SQL, False),
     "check_foreign_keys": (jobs.check_foreign_keys, X.CHECK_FOREIGN_KEYS_SQL, False),
     "report_runner": (jobs.report_runner, X.REPORT_RUNNER_SQL, False),
+    "rating_scale_check": (jobs.rating_scale_check, X.RATING_SCALE_CHECK_SQL, False),
+    "rerating_changes": (jobs.rerating_changes, X.RERATING_CHANGES_SQL, False),
     "approx_frequent_movies": (jobs.approx_frequent_movies, X.FREQUENT_MOVIES_SQL, False),
     "approx_median_by_genre": (jobs.approx_median_by_genre, X.MEDIAN_BY_GENRE_SQL, False),
     "movie_etl_full_refresh": (jobs.movie_etl_full_refresh, X.MOVIE_ETL_FULL_REFRESH_SQL, False),
