@@ -1,8 +1,8 @@
 """CSV exports of the catalogue and the ratings feed.
 
 The reader takes an explicit schema and fails on a malformed row instead of
-turning it into NULLs.  Only an empty field is NULL: a quoted empty field is
-the empty string and the text 'NA' stays text.  Blanks, tabs and U+3000 at
+turning it into NULLs.  Only an unquoted empty field is NULL: a quoted empty
+field ("") is the empty string and the text 'NA' stays text.  Blanks, tabs and U+3000 at
 the edges of a field survive, because white-space trimming is switched off
 on both sides.
 """
@@ -25,12 +25,19 @@ _COMMON = {
 }
 
 
+# The reader's NULL marker.  Only an unquoted empty field becomes this marker
+# inside the parser, so it reads as NULL while a quoted "" stays the empty
+# string; the control character never occurs in catalogue text.
+_READ_NULL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header and ``schema``; a malformed row fails the read.
 
     ``multi_line`` allows quoted line breaks but stops the splitting of files.
     """
     return (spark.read.options(**_COMMON).option("mode", "FAILFAST").option("enforceSchema", "false")
+            .option("nullValue", _READ_NULL)
             .option("multiLine", str(multi_line).lower()).schema(schema).csv(path))
 
 
