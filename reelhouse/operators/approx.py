@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.catalog import parse_titles
+from reelhouse.operators.ratings import only_known
 from reelhouse.session import materialize
 
 
@@ -25,7 +26,7 @@ def approx_distinct_raters(catalog: DataFrame, ratings: DataFrame, rsd: float =
                  .groupBy("movie_id")
                  .agg(F.count("*").alias("ratings"),
                       F.approx_count_distinct("user_id", rsd).alias("approx_users")))
-    return per_movie.join(catalog.select("movie_id"), "movie_id", "left_semi")
+    return only_known(per_movie, catalog)
 
 
 def _weighted_median(value: Column, weight: Column) -> Column:
@@ -49,9 +50,8 @@ def approx_median_by_genre(catalog: DataFrame, ratings: DataFrame, pairs: DataFr
     multiplies a few rows per movie, never rating rows; the median is then
     read off each genre's value histogram and is exact (rank ceil(n / 2)).
     """
-    per_value = (ratings.where(F.col("movie_id").isNotNull())
-                 .groupBy("movie_id", "rating").agg(F.count("*").alias("w"))
-                 .join(catalog.select("movie_id"), "movie_id", "left_semi"))
+    per_value = only_known(ratings.where(F.col("movie_id").isNotNull())
+                           .groupBy("movie_id", "rating").agg(F.count("*").alias("w")), catalog)
     per_genre_value = (per_value.join(pairs, "movie_id")
                        .groupBy("genre_name", "rating").agg(F.sum("w").alias("w")))
     return (per_genre_value.groupBy("genre_name")

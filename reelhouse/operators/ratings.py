@@ -21,17 +21,35 @@ def _WHOLE():
 
 
 def known_movies(catalog: DataFrame) -> DataFrame:
-    """The catalogue's movie ids, for semi-joins."""
+    """The catalogue's movie ids (unique: the catalogue promises it and the load checks it)."""
     return catalog.select("movie_id")
 
 
+def only_known(df: DataFrame, catalog: DataFrame, key: str = "movie_id") -> DataFrame:
+    """Rows of a (usually aggregated) frame whose ``key`` is a catalogue movie.
+
+    This is an inner join on the unique catalogue ids rather than a
+    semi-join: Catalyst pushes a semi-join below the aggregate that produced
+    ``df``, so raw ratings would meet (and, for a catalogue too big to
+    broadcast, be shuffled to) the catalogue; the inner join stays above the
+    aggregate and joins one row per movie.
+    """
+    return df.join(catalog.select(F.col("movie_id").alias(key)), key)
+
+
+def only_unknown(df: DataFrame, catalog: DataFrame, key: str = "movie_id") -> DataFrame:
+    """Rows whose ``key`` is not a catalogue movie, kept above the aggregate (see ``only_known``)."""
+    known = catalog.select(F.col("movie_id").alias(key), F.lit(True).alias("_known"))
+    return df.join(known, key, "left").where(F.col("_known").isNull()).drop("_known")
+
+
 def movie_aggregates(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """movie_id, rating_count, rating_sum, min_rating, max_rating for rated catalogue movies."""
     per_movie = (ratings.where(F.col("movie_id").isNotNull())
                  .groupBy("movie_id")
                  .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"),
                       F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")))
-    return per_movie.join(known_movies(catalog), "movie_id", "left_semi")
+    return only_known(per_movie, catalog)
 
 
 def movie_rating_stats(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -48,7 +66,7 @@ def movie_rating_stats(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
                  .agg(F.sum("n").alias("rating_count"), F.sum("s").alias("rating_sum"),
                       F.min("lo").alias("min_rating"), F.max("hi").alias("max_rating"),
                       F.count("*").alias("distinct_users")))
-    return (per_movie.join(known_movies(catalog), "movie_id", "left_semi")
+    return (only_known(per_movie, catalog)
             .select("movie_id", "rating_count", "rating_sum",
                     (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating"),
                     "min_rating", "max_rating", "distinct_users"))
@@ -80,7 +98,7 @@ def orphan_ratings_report(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
                  .groupBy("movie_id")
                  .agg(F.count("*").alias("ratings"), F.count_distinct("user_id").alias("users"),
                       F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at")))
-    return per_movie.join(known_movies(catalog), "movie_id", "left_anti")
+    return only_unknown(per_movie, catalog)
 
 
 def unrated_movies(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -102,9 +120,8 @@ def user_activity_summary(ratings: DataFrame) -> DataFrame:
 
 def movie_rating_histogram(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per catalogue movie and star value: rows with that value and their share."""
-    per_value = (ratings.where(F.col("movie_id").isNotNull())
-                 .groupBy("movie_id", "rating").agg(F.count("*").alias("ratings"))
-                 .join(known_movies(catalog), "movie_id", "left_semi"))
+    per_value = only_known(ratings.where(F.col("movie_id").isNotNull())
+                           .groupBy("movie_id", "rating").agg(F.count("*").alias("ratings")), catalog)
     totals = per_value.groupBy("movie_id").agg(F.sum("ratings").alias("_total"))
     return (per_value.join(totals, "movie_id")
             .select("movie_id", "rating", "ratings", (F.col("ratings") / F.col("_total")).alias("share")))

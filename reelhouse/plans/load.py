@@ -74,21 +74,29 @@ def build_ratings(ratings: DataFrame, load_ts=None, first_id: int = 1) -> DataFr
 
 @dataclass(frozen=True)
 class ReportTables:
-    """The four tables the reports read; ratings need user_id, movie_id, rating."""
+    """The four tables the reports read; ratings need user_id, movie_id, rating.
+
+    ``genre_names`` optionally gives the (movie_id, genre_name) pairs
+    directly; otherwise they are read through the bridge and the dimension.
+    """
 
     movies: DataFrame
     genres: DataFrame
     movie_genres: DataFrame
     ratings: DataFrame
+    genre_names: DataFrame | None = None
 
 
 def report_tables(catalog: DataFrame, ratings: DataFrame, lookup: DataFrame | None) -> ReportTables:
     """The report view of a load, built lazily from the raw inputs.
 
     Rating ids and audit times play no part in any report, so they are not
-    computed here; everything else is exactly what the load publishes.
+    computed here, and genre names come straight from the catalogue pairs
+    instead of a round trip through genre ids; everything else is exactly
+    what the load publishes.
     """
     genres = build_genres(catalog)
     return ReportTables(build_movies(catalog, lookup, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)),
                         genres, build_movie_genres(catalog, genres),
-                        ratings.select("user_id", "movie_id", "rating"))
+                        ratings.select("user_id", "movie_id", "rating"),
+                        G.genre_pairs(catalog))

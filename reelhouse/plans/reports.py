@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import preview, round_half_up
+from reelhouse.operators.ratings import only_known
 from reelhouse.plans.load import ReportTables
 
 # Values treated as "no director" by the director reports (compared exactly).
@@ -29,7 +30,7 @@ def movie_stats(t: ReportTables) -> DataFrame:
                  .groupBy("movie_id")
                  .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"),
                       F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")))
-    return (per_movie.join(t.movies.select("movie_id"), "movie_id", "left_semi")
+    return (only_known(per_movie, t.movies)
             .withColumn("mean", F.col("rating_sum") / F.col("rating_count")))
 
 
@@ -39,7 +40,9 @@ def rated_movies(t: ReportTables, *movie_cols: str) -> DataFrame:
 
 
 def genre_names(t: ReportTables) -> DataFrame:
-    """movie_id, genre_name through the bridge (the genre dimension is small)."""
+    """movie_id, genre_name: the given pairs, or the bridge joined to the (small) dimension."""
+    if t.genre_names is not None:
+        return t.genre_names.select("movie_id", "genre_name")
     return t.movie_genres.join(t.genres, "genre_id").select("movie_id", "genre_name")
 
 
@@ -91,7 +94,7 @@ def ratings_by_year(t: ReportTables) -> DataFrame:
 
 def movie_genre_lists(t: ReportTables, movies: DataFrame, sep: str = ", ") -> DataFrame:
     """movie_id, genres for the given movies: sorted names joined by ``sep``."""
-    pairs = movies.select("movie_id").join(t.movie_genres, "movie_id").join(t.genres, "genre_id")
+    pairs = movies.select("movie_id").join(genre_names(t), "movie_id")
     return (pairs.groupBy("movie_id")
             .agg(F.array_join(F.array_sort(F.collect_list("genre_name")), sep).alias("genres")))
 
@@ -186,8 +189,8 @@ def user_genre_affinity(t: ReportTables) -> DataFrame:
     """
     per_pair = (t.ratings.where(F.col("movie_id").isNotNull())
                 .groupBy("user_id", "movie_id")
-                .agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
-                .join(t.movies.select("movie_id"), "movie_id", "left_semi"))
+                .agg(F.count("*").alias("n"), F.sum("rating").alias("s")))
+    per_pair = only_known(per_pair, t.movies)
     per_user = per_pair.groupBy("user_id").agg((F.sum("s") / F.sum("n")).alias("user_mean"))
     per_genre = (per_pair.join(genre_names(t), "movie_id")
                  .groupBy("user_id", "genre_name")
