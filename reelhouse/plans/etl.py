@@ -1,15 +1,16 @@
 """The load: read, derive, enrich, normalize, validate and publish.
 
-``run_load`` builds the four tables, validates them before anything is
-written, writes them under a new run folder and publishes that folder only
-after every write succeeded.  A rejected or stopped load leaves the previous
-run as the latest readable one.  Two loads with the same load time publish
-equal tables.
+``run_load`` writes the four tables under a new run folder, validates what
+was written, and publishes that folder only after every write succeeded and
+every check passed.  A rejected or stopped load leaves the previous run as
+the latest readable one.  Two loads with the same load time publish equal
+tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,64 +52,52 @@ class LoadResult:
         return spark.createDataFrame(rows, "table_name string, stage string, row_count bigint")
 
 
-def candidates(inputs: Inputs, load_ts) -> dict[str, DataFrame]:
-    """The load candidates: movies, genres, movie_genres (lazy) and the raw feed.
-
-    The ratings candidate is the feed itself; its ids are assigned while it is
-    written (``published.BatchedTable``), since numbering needs one sort.
-    """
-    genres = load.build_genres(inputs.catalog)
-    return {
-        "movies": load.build_movies(inputs.catalog, inputs.lookup, load_ts),
-        "genres": genres,
-        "movie_genres": load.build_movie_genres(inputs.catalog, genres),
-        "ratings": inputs.ratings,
-        "catalog_movies": inputs.catalog,
-    }
-
-
-def validate(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The not-null and unique reports of the candidates (rating ids checked at write)."""
-    not_null = quality.check_not_null(tables)
-    unique = quality.check_unique(tables, [c for c in quality.UNIQUE_CHECKS if c.table != "ratings"])
-    return not_null, unique
-
-
-def _violations(*reports: DataFrame) -> list[dict]:
-    bad = []
-    for report in reports:
-        bad += [r.asDict() for r in report.where("violation").collect()]
-    return bad
+def _in_parallel(*steps):
+    """Run independent Spark actions from threads, so their jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
 
 
 def run_load(spark: SparkSession, inputs: Inputs, output_root: str, load_ts=None) -> LoadResult:
-    """Validate, write and publish one full refresh; raises LoadRejected on bad input."""
-    ts = load.load_time(load_ts)
-    tables = candidates(inputs, ts)
-    not_null, unique = validate(tables)
-    bad = _violations(not_null, unique)
-    if bad:
-        raise LoadRejected(bad)
-    foreign = [r.asDict() for r in quality.check_foreign_keys(tables).collect()]
+    """Write, validate and publish one full refresh; raises LoadRejected on bad input.
 
+    The four tables are written into a new, unpublished run folder (the
+    independent writes run concurrently), then validated as written: NULLs
+    in required columns and repeated keys reject the load before anything
+    is published, so readers keep seeing the previous run.  Orphan ratings
+    are only reported.
+    """
+    ts = load.load_time(load_ts)
     run_id, run_folder = published.new_run_folder(output_root)
     observed = {name: Observation(f"read_{name}_{run_id}") for name in ("catalog_movies", "lookup_responses")}
     catalog = inputs.catalog.observe(observed["catalog_movies"], F.count(F.lit(1)).alias("rows"))
     lookup = (inputs.lookup.observe(observed["lookup_responses"], F.count(F.lit(1)).alias("rows"))
               if inputs.lookup is not None else None)
-    written = {"movies": published.write_counted(load.build_movies(catalog, lookup, ts),
-                                                 f"{run_folder}/movies", "movies")}
-    genres = load.build_genres(inputs.catalog)
-    written["genres"] = published.write_counted(genres, f"{run_folder}/genres", "genres")
-    written_genres = spark.read.parquet(f"{run_folder}/genres")
-    written["movie_genres"] = published.write_counted(
-        load.build_movie_genres(inputs.catalog, written_genres), f"{run_folder}/movie_genres", "movie_genres")
     ratings_table = published.BatchedTable(spark, f"{run_folder}/ratings")
-    written["ratings"] = ratings_table.append(
-        "full", lambda first_id: load.build_ratings(inputs.ratings, ts, first_id))
-    ids = quality.check_unique({"ratings": ratings_table.read()},
-                               [c for c in quality.UNIQUE_CHECKS if c.table == "ratings"])
-    bad = _violations(ids)
+
+    def write_movies():
+        return published.write_counted(load.build_movies(catalog, lookup, ts), f"{run_folder}/movies", "movies")
+
+    def write_genres_and_bridge():
+        n_genres = published.write_counted(load.build_genres(inputs.catalog), f"{run_folder}/genres", "genres")
+        bridge = load.build_movie_genres(inputs.catalog, spark.read.parquet(f"{run_folder}/genres"))
+        return n_genres, published.write_counted(bridge, f"{run_folder}/movie_genres", "movie_genres")
+
+    def write_ratings():
+        return ratings_table.append("full", lambda first_id: load.build_ratings(inputs.ratings, ts, first_id))
+
+    n_movies, (n_genres, n_bridge), n_ratings = _in_parallel(write_movies, write_genres_and_bridge, write_ratings)
+    written = {"movies": n_movies, "genres": n_genres, "movie_genres": n_bridge, "ratings": n_ratings}
+
+    tables = {"movies": spark.read.parquet(f"{run_folder}/movies"),
+              "genres": spark.read.parquet(f"{run_folder}/genres"),
+              "movie_genres": spark.read.parquet(f"{run_folder}/movie_genres"),
+              "ratings": ratings_table.read(), "catalog_movies": inputs.catalog}
+    not_null, unique, foreign = _in_parallel(
+        lambda: quality.check_not_null(tables).collect(),
+        lambda: quality.check_unique(tables).collect(),
+        lambda: quality.check_foreign_keys(tables).collect())
+    bad = [r.asDict() for r in not_null + unique if r["violation"]]
     if bad:
         raise LoadRejected(bad)
 
@@ -119,7 +108,7 @@ def run_load(spark: SparkSession, inputs: Inputs, output_root: str, load_ts=None
     read["user_ratings"] = written["ratings"]
     read["lookup_responses"] = int(observed["lookup_responses"].get["rows"]) if lookup is not None else 0
     published.publish(spark, output_root, run_id, run_folder, written)
-    return LoadResult(run_id, run_folder, written, read, foreign)
+    return LoadResult(run_id, run_folder, written, read, [r.asDict() for r in foreign])
 
 
 def run_load_from_folder(spark: SparkSession, input_folder: str, output_root: str, load_ts=None,
