@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import quality
 from reelhouse.plans import load
 from reelhouse.sources import published
-from reelhouse.sources.tables import Inputs
+from reelhouse.sources.tables import CATALOG_TABLE, LOOKUP_TABLE, RATINGS_TABLE, Inputs, table_path
 
 TABLE_ORDER = ("movies", "genres", "movie_genres", "ratings")
 
@@ -123,16 +123,31 @@ def main(argv: list[str] | None = None) -> None:
     from reelhouse.session import build_session
 
     parser = argparse.ArgumentParser(description="Publish the movies, genres, movie_genres and ratings tables.")
-    parser.add_argument("input_folder")
-    parser.add_argument("output_root")
-    parser.add_argument("--load-ts", default=None, help="ISO time; default now (UTC)")
+    parser.add_argument("output_root", help="folder under which runs are published")
+    parser.add_argument("--inputs", help="folder holding catalog_movies, user_ratings, lookup_responses")
+    parser.add_argument("--catalog", help="catalogue Parquet path (overrides --inputs)")
+    parser.add_argument("--ratings", help="ratings feed Parquet path (overrides --inputs)")
+    parser.add_argument("--lookup", help="lookup snapshot Parquet path (overrides --inputs)")
     parser.add_argument("--no-lookup", action="store_true", help="publish movies without enrichment")
+    parser.add_argument("--load-ts", default=None, help="ISO time; default now (UTC)")
     args = parser.parse_args(argv)
     spark = build_session()
-    result = run_load_from_folder(spark, args.input_folder, args.output_root,
-                                  dt.datetime.fromisoformat(args.load_ts) if args.load_ts else None,
-                                  with_lookup=not args.no_lookup)
+    folder = args.inputs
+
+    def pick(explicit, name):
+        if explicit:
+            return explicit
+        if not folder:
+            parser.error(f"give --inputs or --{name}")
+        return table_path(folder, {"catalog": CATALOG_TABLE, "ratings": RATINGS_TABLE, "lookup": LOOKUP_TABLE}[name])
+
+    inputs = Inputs.from_paths(spark, pick(args.catalog, "catalog"), pick(args.ratings, "ratings"),
+                               None if args.no_lookup else pick(args.lookup, "lookup"))
+    result = run_load(spark, inputs, args.output_root,
+                      dt.datetime.fromisoformat(args.load_ts) if args.load_ts else None)
     result.stage_counts_frame(spark).show(truncate=False)
+    for reference in result.foreign_keys:
+        print(f"orphans {reference['child']} -> {reference['parent']}: {reference['orphan_rows']} rows")
     print(f"published {result.run_folder}")
 
 

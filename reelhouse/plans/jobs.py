@@ -22,10 +22,10 @@ from reelhouse.operators import lookup as L
 from reelhouse.operators import quality
 from reelhouse.operators import ratings as RT
 from reelhouse.operators import similarity as S
-from reelhouse.plans import etl, load, reports
+from reelhouse.plans import etl, load, maintenance, reports
 from reelhouse.plans import report_runner as report_runner_plan
 from reelhouse.session import checkpoint_root, work_folder
-from reelhouse.sources.published import read_run_table, write_counted
+from reelhouse.sources.published import VersionedTable, read_run_table, write_counted
 from reelhouse.sources.tables import read_catalog, read_lookup, read_ratings
 
 # Load time used by the jobs below, so that their published audit columns are
@@ -192,7 +192,12 @@ def _candidates(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def response_cache_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return L.response_cache_latest(read_lookup(spark, folder))
+    """Merge the snapshot into a new stored cache, merge it again (a no-op), read the cache."""
+    cache = work_folder(spark, "response-cache")
+    snapshot = read_lookup(spark, folder)
+    maintenance.merge_response_cache(spark, cache, snapshot)
+    maintenance.merge_response_cache(spark, cache, snapshot)
+    return VersionedTable(spark, cache).read()
 
 
 def load_genres_table(spark: SparkSession, folder: str) -> DataFrame:

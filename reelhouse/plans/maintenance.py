@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.operators.lookup import enrich_movies
+from reelhouse.operators.lookup import KEY, enrich_movies, response_cache_latest
 from reelhouse.plans import load
-from reelhouse.sources.published import BatchedTable
+from reelhouse.sources.published import BatchedTable, VersionedTable
 
 FIELDS = schemas.ENRICHMENT_FIELDS
 
@@ -43,3 +43,61 @@ def merge_enrichment(movies: DataFrame, catalog: DataFrame, lookup: DataFrame, l
             else (F.when(changed, ts).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c))
             for c in schemas.MOVIES.fieldNames()]
     return joined.select(*cols)
+
+
+def _unchanged(old: DataFrame, new: DataFrame) -> bool:
+    """Whether two versions hold the same multiset of rows."""
+    return old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
+
+
+def refresh_enrichment(spark: SparkSession, movies_path: str, catalog: DataFrame, lookup: DataFrame,
+                       load_ts=None) -> bool:
+    """Merge a newer lookup snapshot into the published movies table at ``movies_path``.
+
+    Writes a new version only when some movie changed, so a rerun with the
+    same inputs changes nothing.  Returns whether a version was written.
+    """
+    table = VersionedTable(spark, movies_path)
+    current = table.read()
+    merged = merge_enrichment(current, catalog, lookup, load_ts)
+    if _unchanged(current, merged):
+        return False
+    table.commit(merged)
+    return True
+
+
+CACHE_SCHEMA = "req_title string, req_year int, body string, fetched_at timestamp, attempts bigint"
+
+
+def merge_response_cache(spark: SparkSession, cache_path: str, snapshot: DataFrame) -> bool:
+    """Upsert the newest usable response per request key from ``snapshot`` into the cache.
+
+    A key keeps the newer of its cached hit and the snapshot's newest hit
+    (greatest fetched_at, then greatest body); a miss or failure never
+    replaces a hit.  attempts is the snapshot's count of rows for the key
+    (the snapshot only grows), or the cached count for keys it does not
+    hold.  Merging the same snapshot again writes nothing.  Returns whether
+    a new cache version was written.
+    """
+    table = VersionedTable(spark, cache_path)
+    fresh = response_cache_latest(snapshot)
+    old = table.read(CACHE_SCHEMA)
+    o = old.select(*[F.col(c).alias(f"o_{c}") for c in old.columns])
+    key = (o["o_req_title"] == fresh["req_title"]) & o["o_req_year"].eqNullSafe(fresh["req_year"])
+    joined = fresh.join(o, key, "full")
+    new_hit = F.struct(F.col("fetched_at").alias("t"), F.col("body").alias("b"))
+    old_hit = F.struct(F.col("o_fetched_at").alias("t"), F.col("o_body").alias("b"))
+    best = (F.when(F.col("body").isNull(), old_hit).when(F.col("o_body").isNull(), new_hit)
+            .otherwise(F.greatest(new_hit, old_hit)))
+    from_fresh = F.col("req_title").isNotNull()
+    merged = joined.select(
+        F.when(from_fresh, F.col("req_title")).otherwise(F.col("o_req_title")).alias("req_title"),
+        F.when(from_fresh, F.col("req_year")).otherwise(F.col("o_req_year")).alias("req_year"),
+        best.alias("_best"),
+        F.when(from_fresh, F.col("attempts")).otherwise(F.col("o_attempts")).alias("attempts"),
+    ).select("req_title", "req_year", F.col("_best.b").alias("body"), F.col("_best.t").alias("fetched_at"),
+             "attempts")
+    if _unchanged(old, merged):
+        return False
+    table.commit(merged)
+    return True

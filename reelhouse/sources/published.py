@@ -113,7 +113,7 @@ def read_run_table(spark: SparkSession, run_folder: str, name: str) -> DataFrame
     path = os.path.join(run_folder, name)
     if name == "ratings":
         return BatchedTable(spark, path).read()
-    return spark.read.parquet(path)
+    return VersionedTable(spark, path).read()
 
 
 class BatchedTable:
@@ -156,3 +156,44 @@ class BatchedTable:
         (self.spark.createDataFrame([record]).coalesce(1).write.mode("errorifexists")
          .json(os.path.join(self.path, COMMITS, f"{batch_id}-{attempt}")))
         return rows
+
+
+class VersionedTable:
+    """A table changed by whole new versions, kept beside its base folder.
+
+    Version n is written to ``<path>.versions/v=<n>-<attempt>`` and is
+    visible once its write completed (``_SUCCESS``); readers take the newest
+    complete version, or the base folder at ``<path>`` when there is none.
+    Old versions are never touched, so a stopped merge leaves the table as it
+    was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.versions_root = self.path + ".versions"
+
+    def _complete(self) -> list[tuple[int, str]]:
+        done = glob_paths(self.spark, os.path.join(self.versions_root, "v=*", "_SUCCESS"))
+        folders = [p.rsplit("/", 1)[0] for p in done]
+        return sorted((int(f.rsplit("v=", 1)[1].split("-")[0]), f) for f in folders)
+
+    def current_path(self) -> str | None:
+        complete = self._complete()
+        if complete:
+            return complete[-1][1]
+        return self.path if path_matches(self.spark, os.path.join(self.path, "_SUCCESS")) else None
+
+    def read(self, schema=None) -> DataFrame | None:
+        current = self.current_path()
+        if current is None:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(current)
+
+    def commit(self, df: DataFrame) -> str:
+        """Write ``df`` as the next version and return its folder."""
+        complete = self._complete()
+        number = complete[-1][0] + 1 if complete else 1
+        folder = os.path.join(self.versions_root, f"v={number:08d}-{uuid.uuid4().hex[:8]}")
+        df.write.mode("errorifexists").parquet(folder)
+        return folder

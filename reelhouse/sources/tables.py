@@ -50,3 +50,10 @@ class Inputs:
     def from_folder(cls, spark: SparkSession, folder: str, with_lookup: bool = True) -> "Inputs":
         return cls(read_catalog(spark, folder), read_ratings(spark, folder),
                    read_lookup(spark, folder) if with_lookup else None)
+
+    @classmethod
+    def from_paths(cls, spark: SparkSession, catalog: str, ratings: str, lookup: str | None) -> "Inputs":
+        """Inputs from individual Parquet paths; no lookup path means no enrichment."""
+        return cls(spark.read.schema(schemas.CATALOG).parquet(catalog),
+                   spark.read.schema(schemas.RATINGS).parquet(ratings),
+                   spark.read.schema(schemas.LOOKUP).parquet(lookup) if lookup else None)
