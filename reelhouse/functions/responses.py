@@ -42,10 +42,19 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_payload(body: Column | str) -> Column:
+# Only what classifying a response needs; the parser skips every other member.
+OUTCOME_SCHEMA = T.StructType([T.StructField("Response", T.StringType(), True),
+                               T.StructField(_CORRUPT, T.StringType(), True)])
+
+
+def parse_payload(body: Column | str, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
     """The body as a struct of string members (non-strings become their JSON text)."""
-    return F.from_json(_c(body), PAYLOAD_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(_c(body), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+
+def parse_outcome_fields(body: Column | str) -> Column:
+    """The body parsed only as far as classifying it needs (Response and validity)."""
+    return parse_payload(body, OUTCOME_SCHEMA)
 
 
 def is_json_object(body: Column | str, payload: Column) -> Column:

@@ -48,7 +48,7 @@ def lookup_requests(catalog: DataFrame, limit: int | None = 50) -> DataFrame:
 
 def classify_responses(lookup: DataFrame) -> DataFrame:
     """The snapshot with an ``outcome`` column: failed, not_json, hit or miss."""
-    payload = R.parse_payload("body")
+    payload = R.parse_outcome_fields("body")
     return lookup.withColumn("outcome", R.outcome(F.col("body"), payload))
 
 
@@ -63,9 +63,11 @@ def key_summary(lookup: DataFrame) -> DataFrame:
     """Per request key: attempts, last attempt, whether any hit exists and the newest hit.
 
     The newest hit has the greatest fetched_at, ties to the greatest body in
-    binary order; a later miss or failure never replaces it.
+    binary order; a later miss or failure never replaces it.  Bodies are
+    parsed only for their Response member here; the full payload is parsed
+    once per key, for the newest hit only.
     """
-    payload = R.parse_payload("body")
+    payload = R.parse_outcome_fields("body")
     hit = R.is_hit(F.col("body"), payload)
     return (lookup.groupBy(*KEY)
             .agg(F.count("*").alias("attempts"),
