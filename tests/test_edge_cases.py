@@ -59,6 +59,7 @@ def test_genre_ids_are_dense_in_binary_order(spark):
     assert dim == {"B": 1, "a": 2, "b": 3}
 
 
+# Made-up response bodies, including deliberately broken ones (HTML, truncated, trailing text).
 @pytest.mark.parametrize("body, outcome, director, rating", [
     ('{"Response":"True","Director":"A, B","imdbRating":"8.3"}', "hit", "A, B", 8.3),
     ('{"Response":"True","Director":"N/A","imdbRating":"N/A"}', "hit", "N/A", None),
