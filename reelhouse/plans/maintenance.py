@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.operators.lookup import KEY, enrich_movies, response_cache_latest
+from reelhouse.operators.lookup import enrich_movies, response_cache_latest
 from reelhouse.plans import load
 from reelhouse.sources.published import BatchedTable, VersionedTable
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from pyspark.sql import functions as F
 
 from reelhouse.plans import load, maintenance
 from reelhouse.sources.published import VersionedTable, write_counted

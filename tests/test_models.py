@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pytest
 
 from reelhouse.plans import expected_sql as X
 from reelhouse.plans import jobs
