@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import preview, round_half_up
+from reelhouse.operators.joins import salted_join
 from reelhouse.operators.ratings import only_known
 from reelhouse.plans.load import ReportTables
 
@@ -184,15 +185,15 @@ def user_genre_affinity(t: ReportTables) -> DataFrame:
     """Per (user, genre): ratings, mean, and lift over the user's overall mean.
 
     Ratings are reduced per (user, movie) before the join to the genres; the
-    join on movie_id meets the hot movie, which adaptive skew-join handling
-    splits across tasks.
+    join on movie_id meets the hot movie, whose rows are salted over many
+    tasks (see ``operators.joins``).
     """
     per_pair = (t.ratings.where(F.col("movie_id").isNotNull())
                 .groupBy("user_id", "movie_id")
                 .agg(F.count("*").alias("n"), F.sum("rating").alias("s")))
     per_pair = only_known(per_pair, t.movies)
     per_user = per_pair.groupBy("user_id").agg((F.sum("s") / F.sum("n")).alias("user_mean"))
-    per_genre = (per_pair.join(genre_names(t), "movie_id")
+    per_genre = (salted_join(per_pair, genre_names(t), "movie_id", F.col("user_id"))
                  .groupBy("user_id", "genre_name")
                  .agg(F.sum("n").alias("ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating")))
     return (per_genre.join(per_user, "user_id")

@@ -171,3 +171,16 @@ def test_enrichment_never_multiplies_movies(spark):
         ("Z", None, None, None, t0)], "req_title string, req_year int, body string, http_status int, fetched_at timestamp")
     got = {r.movie_id: (r.director, r.imdb_rating) for r in enrich_movies(catalog, lookup).collect()}
     assert got == {1: ("New", 7.1), 2: ("New", 7.1), 3: (None, None)}
+
+
+def test_salted_join_equals_a_plain_join(spark):
+    from reelhouse.operators.joins import hot_keys, salted_join
+    # Made-up rows: key 1 holds most of the large side.
+    large = spark.createDataFrame([(1, u) for u in range(500)] + [(k, k) for k in range(2, 40)], "k long, u long")
+    small = spark.createDataFrame([(k, f"g{k}") for k in range(1, 30)] + [(1, "extra")], "k long, g string")
+    assert [r.k for r in hot_keys(large, "k", share=0.1).collect()] == [1]
+    for how in ("inner", "left"):
+        salted = salted_join(large, small, "k", F.col("u"), how=how, buckets=8, share=0.1)
+        plain = large.join(small, "k", how)
+        assert sorted(map(tuple, salted.select("k", "u", "g").collect()), key=str) == \
+            sorted(map(tuple, plain.select("k", "u", "g").collect()), key=str)
