@@ -76,13 +76,17 @@ def latest_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
     """user_id, movie_id, rating, rated_at, versions: the newest rating per pair.
 
     Newest is the greatest rated_at, ties to the greatest rating, whatever the
-    arrival order.  A struct max keeps this a single partial aggregation.
+    arrival order.  Ratings are first reduced per (user, movie, time) to the
+    greatest value, so the times of a pair are distinct and ``max_by`` picks
+    exactly; both steps are hash aggregations sharing one shuffle on (user,
+    movie).
     """
-    return (ratings.where(F.col("movie_id").isNotNull())
-            .groupBy("user_id", "movie_id")
-            .agg(F.max(F.struct("rated_at", "rating")).alias("_latest"), F.count("*").alias("versions"))
-            .select("user_id", "movie_id", F.col("_latest.rating").alias("rating"),
-                    F.col("_latest.rated_at").alias("rated_at"), "versions"))
+    per_time = (ratings.where(F.col("movie_id").isNotNull())
+                .groupBy("user_id", "movie_id", "rated_at")
+                .agg(F.max("rating").alias("rating"), F.count("*").alias("n")))
+    return (per_time.groupBy("user_id", "movie_id")
+            .agg(F.max_by("rating", "rated_at").alias("rating"), F.max("rated_at").alias("rated_at"),
+                 F.sum("n").alias("versions")))
 
 
 def duplicate_ratings_report(ratings: DataFrame) -> DataFrame:
@@ -167,16 +171,19 @@ def rerating_changes(ratings: DataFrame) -> DataFrame:
     """Per (user, movie) rated with more than one distinct value: first, latest and the change.
 
     First is the earliest event (ties to the lowest value), latest the newest
-    (ties to the highest), whatever the arrival order.
+    (ties to the highest), whatever the arrival order; as in
+    ``latest_rating_per_user_movie``, values are first reduced per time.
     """
-    return (ratings.where(F.col("movie_id").isNotNull())
-            .groupBy("user_id", "movie_id")
-            .agg(F.count("*").alias("versions"), F.count_distinct("rating").alias("_values"),
-                 F.min(F.struct("rated_at", "rating")).alias("_first"),
-                 F.max(F.struct("rated_at", "rating")).alias("_latest"))
-            .where(F.col("_values") > 1)
-            .select("user_id", "movie_id", "versions", F.col("_first.rating").alias("first_rating"),
-                    F.col("_latest.rating").alias("latest_rating"),
-                    (F.col("_latest.rating") - F.col("_first.rating")).alias("change"),
-                    F.col("_first.rated_at").alias("first_rated_at"),
-                    F.col("_latest.rated_at").alias("latest_rated_at")))
+    per_time = (ratings.where(F.col("movie_id").isNotNull())
+                .groupBy("user_id", "movie_id", "rated_at")
+                .agg(F.min("rating").alias("lo"), F.max("rating").alias("hi"), F.count("*").alias("n"),
+                     F.collect_set("rating").alias("values")))
+    per_pair = (per_time.groupBy("user_id", "movie_id")
+                .agg(F.sum("n").alias("versions"),
+                     F.size(F.array_distinct(F.flatten(F.collect_list("values")))).alias("_values"),
+                     F.min_by("lo", "rated_at").alias("first_rating"), F.min("rated_at").alias("first_rated_at"),
+                     F.max_by("hi", "rated_at").alias("latest_rating"), F.max("rated_at").alias("latest_rated_at")))
+    return (per_pair.where(F.col("_values") > 1)
+            .select("user_id", "movie_id", "versions", "first_rating", "latest_rating",
+                    (F.col("latest_rating") - F.col("first_rating")).alias("change"),
+                    "first_rated_at", "latest_rated_at"))
