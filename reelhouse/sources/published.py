@@ -73,12 +73,18 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in found) if found is not None else []
 
 
-def _read_json_rows(spark: SparkSession, path: str) -> list[Row]:
+# Fields read back from run markers and batch commits (explicit, so reading
+# them needs no schema-inference pass).
+MARKER_SCHEMA = "run_id string, run_folder string, published_at string"
+COMMIT_SCHEMA = "batch_id string, folder string, first_id long, last_id long, rows long, committed_at string"
+
+
+def _read_json_rows(spark: SparkSession, path: str, schema: str) -> list[Row]:
     """Rows of small JSON records (markers, commits); none when the path is absent."""
     if not path_matches(spark, path):
         return []
     try:
-        return spark.read.json(path).collect()
+        return spark.read.schema(schema).json(path).collect()
     except AnalysisException:
         return []
 
@@ -95,12 +101,12 @@ def publish(spark: SparkSession, output_root: str, run_id: str, run_folder: str,
 
 
 def is_published(spark: SparkSession, run_folder: str) -> bool:
-    return bool(_read_json_rows(spark, os.path.join(run_folder, MARKER)))
+    return bool(_read_json_rows(spark, os.path.join(run_folder, MARKER), MARKER_SCHEMA))
 
 
 def latest_run(spark: SparkSession, output_root: str) -> str | None:
     """The folder of the most recently published run, or None."""
-    rows = _read_json_rows(spark, os.path.join(output_root, MARKER, "*"))
+    rows = _read_json_rows(spark, os.path.join(output_root, MARKER, "*"), MARKER_SCHEMA)
     if not rows:
         return None
     return max(rows, key=lambda r: r["published_at"])["run_folder"]
@@ -125,7 +131,7 @@ class BatchedTable:
 
     def commits(self) -> list[Row]:
         """One commit row per batch (the earliest if a batch was ever committed twice)."""
-        rows = _read_json_rows(self.spark, os.path.join(self.path, COMMITS, "*"))
+        rows = _read_json_rows(self.spark, os.path.join(self.path, COMMITS, "*"), COMMIT_SCHEMA)
         first: dict[str, Row] = {}
         for r in sorted(rows, key=lambda r: r["committed_at"]):
             first.setdefault(r["batch_id"], r)
