@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +30,20 @@ def run_tables(spark: SparkSession, run_folder: str) -> ReportTables:
                           for name in ("movies", "genres", "movie_genres", "ratings")))
 
 
-def run_reports(spark: SparkSession, run_folder: str, output_folder: str) -> DataFrame:
-    """report_name, row_count after writing each report under ``output_folder``."""
+def run_reports(spark: SparkSession, run_folder: str, output_folder: str, concurrency: int = 4) -> DataFrame:
+    """report_name, row_count after writing each report under ``output_folder``.
+
+    The reports are independent Spark jobs; up to ``concurrency`` of them are
+    submitted at once so that their stages share the cluster.
+    """
     tables = run_tables(spark, run_folder)
-    counts = []
-    for name, report in REPORTS.items():
-        counts.append((name, write_counted(report(tables).coalesce(1), os.path.join(output_folder, name), name)))
+
+    def write(item):
+        name, report = item
+        return name, write_counted(report(tables).coalesce(1), os.path.join(output_folder, name), name)
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        counts = list(pool.map(write, REPORTS.items()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
