@@ -93,3 +93,21 @@ def test_every_active_user_gets_one_cluster(spark, sf01):
     assert len(users) == len(set(users)) > 0
     assert {r.cluster for r in got} <= set(range(8))
     assert all(r.ratings >= 10 for r in got)
+
+
+def test_taste_clusters_separate_two_obvious_groups(spark):
+    from reelhouse.operators.ml import user_taste_clusters
+    # Made-up tastes: users 1-10 love Action and dislike Drama, users 11-20 the opposite.
+    pairs = spark.createDataFrame([(m, "Action") for m in range(1, 6)] + [(m, "Drama") for m in range(6, 11)],
+                                  "movie_id long, genre_name string")
+    rows = []
+    for u in range(1, 21):
+        for m in range(1, 11):
+            likes_action = u <= 10
+            high = (m <= 5) == likes_action
+            rows.append((u, m, 5.0 if high else 1.0 + (u % 3) * 0.5, 1000 + m))
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
+    got = {r.user_id: r.cluster for r in user_taste_clusters(ratings, pairs, k=2, top_genres=2).collect()}
+    first = {got[u] for u in range(1, 11)}
+    second = {got[u] for u in range(11, 21)}
+    assert len(first) == 1 and len(second) == 1 and first != second
