@@ -10,13 +10,11 @@ means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A window over a whole result; used only where the result is a handful of
-# rows (one per distinct star value).
-def _WHOLE():
-    return Window.partitionBy()
+from reelhouse.session import materialize
+
 
 
 
@@ -132,10 +130,15 @@ def movie_rating_histogram(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def rating_value_distribution(ratings: DataFrame) -> DataFrame:
-    """Per distinct star value over the whole feed: rows, share and whether it is whole."""
-    per_value = ratings.groupBy("rating").agg(F.count("*").alias("ratings"))
-    total = F.sum("ratings").over(_WHOLE())
-    return per_value.select("rating", "ratings", (F.col("ratings") / total).alias("share"),
+    """Per distinct star value over the whole feed: rows, share and whether it is whole.
+
+    The per-value counts are written once to the checkpoint folder; the total
+    is summed from them, so the feed is read once and no window spans all
+    values.
+    """
+    per_value = materialize(ratings.groupBy("rating").agg(F.count("*").alias("ratings")), "rating-values")
+    total = per_value.agg(F.sum("ratings")).first()[0] or 0
+    return per_value.select("rating", "ratings", (F.col("ratings") / F.lit(float(total or 1))).alias("share"),
                             (F.col("rating") == F.floor("rating")).alias("whole_star"))
 
 
