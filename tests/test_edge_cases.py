@@ -184,3 +184,19 @@ def test_salted_join_equals_a_plain_join(spark):
         plain = large.join(small, "k", how)
         assert sorted(map(tuple, salted.select("k", "u", "g").collect()), key=str) == \
             sorted(map(tuple, plain.select("k", "u", "g").collect()), key=str)
+
+
+def test_cooccurrence_pairs_each_name_once_per_movie(spark):
+    # Made-up catalogue: movie 1 lists Drama twice (and padded), movie 2 has a lone genre.
+    catalog = spark.createDataFrame([(1, "X", "Drama|Comedy| Drama|"), (2, "Y", "Drama"), (3, "Z", None)], CATALOG)
+    got = {(r.genre_a, r.genre_b): r.movies for r in G.genre_cooccurrence(catalog).collect()}
+    assert got == {("", "Comedy"): 1, ("", "Drama"): 1, ("Comedy", "Drama"): 1}
+
+
+def test_title_collisions_treat_a_missing_year_as_a_key(spark):
+    from reelhouse.operators.catalog import title_year_collisions
+    catalog = spark.createDataFrame([(3, "Same", None), (1, " Same", None), (2, "Same (1999)", None),
+                                     (4, "same", None), (5, "Same (1999)\t", None)], CATALOG)
+    got = {(r.clean_title, r.release_year): (r.movie_count, list(r.movie_ids))
+           for r in title_year_collisions(catalog).collect()}
+    assert got == {("Same", None): (2, [1, 3]), ("Same", 1999): (2, [2, 5])}
