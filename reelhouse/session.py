@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -34,18 +35,20 @@ def build_session(master: str | None = None, app_name: str = "reelhouse",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for files that jobs write for themselves.
 
-    On a cluster this setting names storage every executor can reach, and it
-    is used as is.  Only when it is unset (a local session, as in tests) a
-    fresh folder is made and registered for this session.
+    This is the folder named by ``spark.checkpoint.dir``, or else the one the
+    application set with ``setCheckpointDir``.  On a cluster every executor
+    must reach it, so a missing setting is an error there.  Only a local
+    session, whose executors are the same process, gets a fresh folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="reelhouse-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if context.getCheckpointDir() is None:
+        if not root and not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage that all executors share")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="reelhouse-ckpt-"))
+    return root or context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
