@@ -49,7 +49,8 @@ OUTCOME_SCHEMA = T.StructType([T.StructField("Response", T.StringType(), True),
 
 def parse_payload(body: Column | str, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
     """The body as a struct of string members (non-strings become their JSON text)."""
-    return F.from_json(_c(body), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(_c(body), schema, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
 
 
 def parse_outcome_fields(body: Column | str) -> Column:
@@ -60,12 +61,14 @@ def parse_outcome_fields(body: Column | str) -> Column:
 def is_json_object(body: Column | str, payload: Column) -> Column:
     """True when the body is one complete JSON object.
 
-    The JSON reader stops after the first value, so text after the closing
-    brace is rejected separately by requiring the body to end with '}'.
+    The JSON reader stops after the first value.  The body is therefore also
+    placed inside another object, which has exactly the two expected members
+    only if the body ends where its first value does.
     """
     b = _c(body)
-    return (payload.isNotNull() & payload[_CORRUPT].isNull()
-            & b.rlike(r"(?U)^\s*\{") & b.rlike(r"(?U)\}\s*$"))
+    members = F.json_object_keys(F.concat(F.lit('{"body":'), b, F.lit(',"end":0}')))
+    return (payload.isNotNull() & payload[_CORRUPT].isNull() & b.rlike(r"(?U)^\s*\{")
+            & F.coalesce(members == F.array(F.lit("body"), F.lit("end")), F.lit(False)))
 
 
 def outcome(body: Column | str, payload: Column) -> Column:

@@ -100,12 +100,16 @@ def enrich_movies(catalog: DataFrame, lookup: DataFrame | None) -> DataFrame:
     configured) get six NULLs.  Keys are unique on the cache side, so the
     left join never multiplies rows.
     """
-    titled = parse_titles(catalog)
+    return attach_enrichment(parse_titles(catalog), lookup).select("movie_id", *[c for c, _ in _FIELD_TYPES])
+
+
+def attach_enrichment(titled: DataFrame, lookup: DataFrame | None) -> DataFrame:
+    """Parsed catalogue rows plus the six fields, each row once."""
     if lookup is None:
-        return titled.select("movie_id", *[F.lit(None).cast(t).alias(c) for c, t in _FIELD_TYPES])
+        return titled.select("*", *[F.lit(None).cast(t).alias(c) for c, t in _FIELD_TYPES])
     fields = enrichment_by_key(response_cache_latest(lookup))
     joined = titled.join(fields, key_match(titled, fields), "left")
-    return joined.select(titled["movie_id"], *[fields[c] for c, _ in _FIELD_TYPES])
+    return joined.select(*[titled[c] for c in titled.columns], *[fields[c] for c, _ in _FIELD_TYPES])
 
 
 _FIELD_TYPES = (("imdb_id", "string"), ("director", "string"), ("plot", "string"),

@@ -13,12 +13,12 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import quality
 from reelhouse.plans import load
 from reelhouse.sources import published
+from reelhouse.sources.lookup_service import read_snapshot, run_lookup
 from reelhouse.sources.tables import CATALOG_TABLE, LOOKUP_TABLE, RATINGS_TABLE, Inputs, table_path
 
 TABLE_ORDER = ("movies", "genres", "movie_genres", "ratings")
@@ -69,14 +69,10 @@ def run_load(spark: SparkSession, inputs: Inputs, output_root: str, load_ts=None
     """
     ts = load.load_time(load_ts)
     run_id, run_folder = published.new_run_folder(output_root)
-    observed = {name: Observation(f"read_{name}_{run_id}") for name in ("catalog_movies", "lookup_responses")}
-    catalog = inputs.catalog.observe(observed["catalog_movies"], F.count(F.lit(1)).alias("rows"))
-    lookup = (inputs.lookup.observe(observed["lookup_responses"], F.count(F.lit(1)).alias("rows"))
-              if inputs.lookup is not None else None)
     ratings_table = published.BatchedTable(spark, f"{run_folder}/ratings")
 
     def write_movies():
-        return published.write_counted(load.build_movies(catalog, lookup, ts), f"{run_folder}/movies", "movies")
+        return published.write_counted(load.build_movies(inputs.catalog, inputs.lookup, ts), f"{run_folder}/movies", "movies")
 
     def write_genres_and_bridge():
         n_genres = published.write_counted(load.build_genres(inputs.catalog), f"{run_folder}/genres", "genres")
@@ -86,7 +82,13 @@ def run_load(spark: SparkSession, inputs: Inputs, output_root: str, load_ts=None
     def write_ratings():
         return ratings_table.append("full", lambda first_id: load.build_ratings(inputs.ratings, ts, first_id))
 
-    n_movies, (n_genres, n_bridge), n_ratings = _in_parallel(write_movies, write_genres_and_bridge, write_ratings)
+    def count_inputs():
+        # Counted apart from the writes: those may skip an input that cannot add rows.
+        return {"catalog_movies": inputs.catalog.count(),
+                "lookup_responses": inputs.lookup.count() if inputs.lookup is not None else 0}
+
+    n_movies, (n_genres, n_bridge), n_ratings, read = _in_parallel(
+        write_movies, write_genres_and_bridge, write_ratings, count_inputs)
     written = {"movies": n_movies, "genres": n_genres, "movie_genres": n_bridge, "ratings": n_ratings}
 
     tables = {"movies": spark.read.parquet(f"{run_folder}/movies"),
@@ -101,12 +103,8 @@ def run_load(spark: SparkSession, inputs: Inputs, output_root: str, load_ts=None
     if bad:
         raise LoadRejected(bad)
 
-    read = {"catalog_movies": int(observed["catalog_movies"].get["rows"])}
-    # The ratings table is a projection of every feed row (numbering sorts the
-    # feed, and the sort's sampling pass would make a read-side observation
-    # count rows twice), so the rows written are the feed rows read.
+    # The ratings table has one row per feed row, so the rows written are the rows read.
     read["user_ratings"] = written["ratings"]
-    read["lookup_responses"] = int(observed["lookup_responses"].get["rows"]) if lookup is not None else 0
     published.publish(spark, output_root, run_id, run_folder, written)
     return LoadResult(run_id, run_folder, written, read, [r.asDict() for r in foreign])
 
@@ -117,6 +115,19 @@ def run_load_from_folder(spark: SparkSession, input_folder: str, output_root: st
     return run_load(spark, Inputs.from_folder(spark, input_folder, with_lookup), output_root, load_ts)
 
 
+def run_load_with_lookup(spark: SparkSession, catalog: str, ratings: str, fetch, snapshot_path: str,
+                         output_root: str, load_ts=None, **pacing) -> LoadResult:
+    """The whole run: read both inputs, look up every movie that has no stored hit, load and publish.
+
+    ``fetch`` is the transport of ``run_lookup``; its responses are kept in
+    ``snapshot_path``, so a rerun asks only for what is still missing.
+    """
+    inputs = Inputs.from_paths(spark, catalog, ratings, None)
+    run_lookup(spark, inputs.catalog, snapshot_path, fetch, **pacing)
+    stored = read_snapshot(spark, snapshot_path)
+    return run_load(spark, Inputs(inputs.catalog, inputs.ratings, stored), output_root, load_ts)
+
+
 def main(argv: list[str] | None = None) -> None:
     import argparse
 
@@ -125,8 +136,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Publish the movies, genres, movie_genres and ratings tables.")
     parser.add_argument("output_root", help="folder under which runs are published")
     parser.add_argument("--inputs", help="folder holding catalog_movies, user_ratings, lookup_responses")
-    parser.add_argument("--catalog", help="catalogue Parquet path (overrides --inputs)")
-    parser.add_argument("--ratings", help="ratings feed Parquet path (overrides --inputs)")
+    parser.add_argument("--catalog", help="catalogue path, Parquet or .csv (overrides --inputs)")
+    parser.add_argument("--ratings", help="ratings feed path, Parquet or .csv (overrides --inputs)")
     parser.add_argument("--lookup", help="lookup snapshot Parquet path (overrides --inputs)")
     parser.add_argument("--no-lookup", action="store_true", help="publish movies without enrichment")
     parser.add_argument("--load-ts", default=None, help="ISO time; default now (UTC)")

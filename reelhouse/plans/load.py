@@ -19,7 +19,7 @@ from reelhouse import schemas
 from reelhouse.operators import genres as G
 from reelhouse.operators.catalog import parse_titles
 from reelhouse.operators.keys import dense_ids, rating_order
-from reelhouse.operators.lookup import enrich_movies
+from reelhouse.operators.lookup import attach_enrichment
 
 
 def load_time(load_ts: dt.datetime | str | None = None) -> dt.datetime:
@@ -42,13 +42,8 @@ def ts_literal(load_ts: dt.datetime | str | None) -> Column:
 
 def build_movies(catalog: DataFrame, lookup: DataFrame | None, load_ts=None) -> DataFrame:
     """The movies table; with ``lookup`` None the six enrichment fields are NULL."""
-    titled = parse_titles(catalog)
-    fields = enrich_movies(catalog, lookup)
     ts = ts_literal(load_ts)
-    joined = titled.join(fields, "movie_id", "left") if lookup is not None else titled.select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.MOVIES.fields
-               if f.name in schemas.ENRICHMENT_FIELDS])
-    return joined.select(
+    return attach_enrichment(parse_titles(catalog), lookup).select(
         "movie_id", "title", "release_year", "imdb_id", "director", "plot", "box_office", "runtime",
         "imdb_rating", "decade", ts.alias("created_at"), ts.alias("updated_at")).to(schemas.MOVIES)
 

@@ -6,7 +6,9 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelhouse.operators.genres import movie_genre_list
 from reelhouse.plans import reports
 from reelhouse.plans.load import ReportTables
 from reelhouse.sources.published import read_run_table, write_counted
@@ -30,6 +32,16 @@ def run_tables(spark: SparkSession, run_folder: str) -> ReportTables:
                           for name in ("movies", "genres", "movie_genres", "ratings")))
 
 
+def movie_overview(spark: SparkSession, run_folder: str) -> DataFrame:
+    """One row per published movie with its director, external rating, genre list and number of ratings."""
+    tables = run_tables(spark, run_folder)
+    names = tables.movie_genres.join(tables.genres, "genre_id").select("movie_id", "genre_name")
+    ratings = tables.ratings.groupBy("movie_id").agg(F.count("*").alias("ratings"))
+    return (tables.movies.join(movie_genre_list(names), "movie_id", "left").join(ratings, "movie_id", "left")
+            .select("movie_id", "title", "release_year", "decade", "imdb_id", "director", "imdb_rating", "genres",
+                    F.coalesce("ratings", F.lit(0)).cast("long").alias("ratings")))
+
+
 def run_reports(spark: SparkSession, run_folder: str, output_folder: str, concurrency: int = 4) -> DataFrame:
     """report_name, row_count after writing each report under ``output_folder``.
 

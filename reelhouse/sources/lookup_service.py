@@ -28,6 +28,7 @@ from reelhouse import schemas
 from reelhouse.operators.lookup import KEY, key_match, key_summary, lookup_requests
 from reelhouse.sources.published import path_matches, write_counted
 from reelhouse.functions.shipping import ship_by_value
+from reelhouse.session import materialize
 
 ship_by_value(__name__)
 
@@ -72,10 +73,14 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, partitions: int = 8,
 
 
 def pending_requests(catalog: DataFrame, snapshot: DataFrame | None, limit: int | None = None) -> DataFrame:
-    """Request keys of the chosen movies that have no hit in the snapshot yet."""
-    keys = lookup_requests(catalog, limit).select(*KEY)
-    if snapshot is None:
-        return keys
+    """Request keys of all movies that have no hit in the snapshot yet, or the first ``limit`` of them."""
+    keys = lookup_requests(catalog, None).select(*KEY)
+    if snapshot is not None:
+        keys = _without_hits(keys, snapshot)
+    return keys if limit is None else keys.orderBy(*KEY).limit(limit)
+
+
+def _without_hits(keys: DataFrame, snapshot: DataFrame) -> DataFrame:
     done = key_summary(snapshot).where("has_hit").select(F.col("req_title").alias("_t"),
                                                          F.col("req_year").alias("_y"))
     return keys.join(done, key_match(keys, done, KEY, ("_t", "_y")), "left_anti")
@@ -89,12 +94,20 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def run_lookup(spark: SparkSession, catalog: DataFrame, snapshot_path: str, fetch: Fetch,
-               limit: int | None = 50, partitions: int = 8, rate_per_second: float = 10.0) -> int:
+               limit: int | None = None, partitions: int = 8, rate_per_second: float = 10.0,
+               round_calls: int = 1000) -> int:
     """Look up every pending key once and append the responses to the snapshot.
 
-    Returns the number of calls made.  Rerunning after a stop calls only the
-    keys that still have no hit.
+    Calls are made in rounds of about ``round_calls``, and each round's
+    responses are stored before the next begins, so a stop loses one round at
+    most.  Returns the number of calls made.  Rerunning after a stop calls only
+    the keys that still have no hit.
     """
-    pending = pending_requests(catalog, read_snapshot(spark, snapshot_path), limit)
-    responses = fetch_responses(pending, fetch, partitions, rate_per_second)
-    return write_counted(responses, os.path.join(snapshot_path, f"fetch-{uuid.uuid4().hex[:12]}"), "lookup")
+    pending = materialize(pending_requests(catalog, read_snapshot(spark, snapshot_path), limit), "pending-lookups")
+    rounds = -(-pending.count() // round_calls)
+    calls = 0
+    for number in range(rounds):
+        due = pending.where(F.pmod(F.xxhash64(*KEY), F.lit(rounds)) == number)
+        responses = fetch_responses(due, fetch, partitions, rate_per_second)
+        calls += write_counted(responses, os.path.join(snapshot_path, f"fetch-{uuid.uuid4().hex[:12]}"), "lookup")
+    return calls

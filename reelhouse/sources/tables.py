@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse import schemas
+from reelhouse.sources.csv import read_csv
 
 CATALOG_TABLE = "catalog_movies"
 RATINGS_TABLE = "user_ratings"
@@ -35,7 +36,20 @@ def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored lookup snapshot: one row per request made."""
-    return spark.read.schema(schemas.LOOKUP).parquet(table_path(folder, LOOKUP_TABLE))
+    return read_lookup_path(spark, table_path(folder, LOOKUP_TABLE))
+
+
+def read_lookup_path(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot as one table or as the folders that the lookup job adds round by round."""
+    return spark.read.schema(schemas.LOOKUP).option("recursiveFileLookup", "true").parquet(path)
+
+
+def read_input(spark: SparkSession, path: str, schema, csv_schema) -> DataFrame:
+    """A Parquet input, or a CSV export (path ending in .csv) with its columns renamed to the table's."""
+    if not path.rstrip("/").endswith(".csv"):
+        return spark.read.schema(schema).parquet(path)
+    has_text = any(f.dataType.typeName() == "string" for f in csv_schema)
+    return read_csv(spark, path, csv_schema, multi_line=has_text).toDF(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -53,7 +67,7 @@ class Inputs:
 
     @classmethod
     def from_paths(cls, spark: SparkSession, catalog: str, ratings: str, lookup: str | None) -> "Inputs":
-        """Inputs from individual Parquet paths; no lookup path means no enrichment."""
-        return cls(spark.read.schema(schemas.CATALOG).parquet(catalog),
-                   spark.read.schema(schemas.RATINGS).parquet(ratings),
-                   spark.read.schema(schemas.LOOKUP).parquet(lookup) if lookup else None)
+        """Inputs from individual Parquet or CSV paths; no lookup path means no enrichment."""
+        return cls(read_input(spark, catalog, schemas.CATALOG, schemas.CATALOG_CSV),
+                   read_input(spark, ratings, schemas.RATINGS, schemas.RATINGS_CSV),
+                   read_lookup_path(spark, lookup) if lookup else None)

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
+from reelhouse.sources import lookup_service
+from reelhouse.sources.published import write_counted
 from reelhouse.sources.lookup_service import fetch_responses, pending_requests, read_snapshot, run_lookup
 
 CATALOG = "movie_id long, title string, genres string"
@@ -46,3 +50,27 @@ def test_pacing_spreads_calls_over_time(spark):
     fetch_responses(requests, flaky_service, partitions=2, rate_per_second=20).collect()
     # Six calls at 20 per second overall take at least about 0.25 s of pauses.
     assert time.time() - start >= 0.25
+
+
+def test_limited_runs_finish_the_catalogue_and_a_stop_loses_one_round(spark, tmp_path):
+    # Made-up catalogue of thirty movies.
+    catalog = spark.createDataFrame([(n, f"T{n} (2000)", None) for n in range(30)], CATALOG)
+    snapshot = str(tmp_path / "snapshot")
+    calls = [run_lookup(spark, catalog, snapshot, flaky_service, limit=20, partitions=2, rate_per_second=0)
+             for _ in range(3)]
+    assert calls == [20, 10, 0]
+
+    stopped, rounds = str(tmp_path / "stopped"), []
+
+    def stop_later(*args):
+        rounds.append(args)
+        if len(rounds) == 3:
+            raise KeyboardInterrupt
+        return write_counted(*args)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(lookup_service, "write_counted", stop_later)
+        run_lookup(spark, catalog, stopped, flaky_service, partitions=2, rate_per_second=0, round_calls=5)
+    kept = read_snapshot(spark, stopped).count()
+    assert 0 < kept < 30
+    assert run_lookup(spark, catalog, stopped, flaky_service, partitions=2, rate_per_second=0) == 30 - kept

@@ -7,7 +7,9 @@ import math
 import numpy as np
 
 from reelhouse.plans import expected_sql as X
+from reelhouse.operators.genres import genre_pairs
 from reelhouse.plans import jobs
+from reelhouse.sources.tables import read_catalog, read_ratings
 from tests.compare import duck
 
 
@@ -90,9 +92,11 @@ def test_external_rating_regression_beats_the_mean(spark, sf01):
 def test_every_active_user_gets_one_cluster(spark, sf01):
     got = jobs.user_taste_clusters(spark, sf01).collect()
     users = [r.user_id for r in got]
-    assert len(users) == len(set(users)) > 0
+    rated = {r.user_id for r in read_ratings(spark, sf01).join(
+        genre_pairs(read_catalog(spark, sf01)).select("movie_id").distinct(), "movie_id")
+        .select("user_id").distinct().collect()}
+    assert len(users) == len(set(users)) and set(users) == rated
     assert {r.cluster for r in got} <= set(range(8))
-    assert all(r.ratings >= 10 for r in got)
 
 
 def test_taste_clusters_separate_two_obvious_groups(spark):
@@ -107,7 +111,7 @@ def test_taste_clusters_separate_two_obvious_groups(spark):
             high = (m <= 5) == likes_action
             rows.append((u, m, 5.0 if high else 1.0 + (u % 3) * 0.5, 1000 + m))
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
-    got = {r.user_id: r.cluster for r in user_taste_clusters(ratings, pairs, k=2, top_genres=2).collect()}
+    got = {r.user_id: r.cluster for r in user_taste_clusters(ratings, pairs, k=2).collect()}
     first = {got[u] for u in range(1, 11)}
     second = {got[u] for u in range(11, 21)}
     assert len(first) == 1 and len(second) == 1 and first != second
