@@ -138,7 +138,7 @@ def learn_pieces(pieces: list[str], words: list[Counter]) -> np.ndarray:
     """(pieces + 1, languages): piece probabilities of each language from its word counts."""
     vocabulary = Vocabulary(pieces)
     known = sorted(set().union(*words))
-    counts = np.array([[c[w] for c in words] for w in known], float).reshape(-1, len(words))
+    counts = np.array([[c[w] for c in words] for w in known], float).reshape(len(known), len(words))
     shares = np.full((len(pieces) + 1, len(words)), 1 / len(pieces))
     blocks = [(Pieces(vocabulary, known[n:n + 20_000]), counts[n:n + 20_000]) for n in range(0, len(known), 20_000)]
     for _ in range(ROUNDS):

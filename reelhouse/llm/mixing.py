@@ -3,14 +3,15 @@
 Every source is a queue of its documents in shuffled order.  A document's
 virtual finish time is the number of its source's tokens up to the middle of
 the document, divided by the source's target.  Sources with a target above
-their size queue their documents again, up to ``max_repeats`` times.  Serving
-all queues by finish time and stopping at the total budget takes from every
-source its target, to within about half a document.
-
-Running totals over all documents would need a single ordered pass.  They are
-built in two steps instead: documents fall into ranges of the shuffle hash (or
-of the finish time), ranges are summed, and the running total starts from the
-sum of all earlier ranges.  No task sees more than one range of one source.
+their size queue their documents again, up to ``max_repeats`` times.  The
+targets add up to the total budget, so the budget is spent at time 1: the mix
+is everything that finishes by then, in order of finish time.  Every source
+comes within half a document of its target, however long others' documents are.
+
+Running totals over a source would need a single ordered pass.  They are built
+in two steps instead: documents fall into ranges of the shuffle hash, ranges
+are summed, and the running total starts from the sum of all earlier ranges.
+No task sees more than one range of one source.
 """
 
 from __future__ import annotations
@@ -58,34 +59,26 @@ def share_budget(sizes: list[tuple], weights: tuple = WEIGHTS, max_repeats: floa
     return target
 
 
-def running_total(df: DataFrame, value: str, order: str, part: Column, within: list[str]) -> DataFrame:
-    """``df`` plus ``before``: the sum of ``value`` over all rows of a smaller ``order``.
-
-    ``part`` numbers ranges of ``order``; at most RANGES rows per group of
-    ``within`` are summed in one place.  Rows equal in ``order`` share a value.
-    """
-    split = df.withColumn("part", part)
-    sums = split.groupBy(*within, "part").agg(F.sum(value).alias("part_sum"))
-    earlier = Window.partitionBy(*within).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select(*[F.col(c).alias(f"of_{c}") for c in within], F.col("part").alias("of_part"),
-                       F.coalesce(F.sum("part_sum").over(earlier), F.lit(0)).alias("part_before"))
-    same = F.col("part") == F.col("of_part")
-    for c in within:
-        same = same & F.col(c).eqNullSafe(F.col(f"of_{c}"))
-    inside = Window.partitionBy(*within, "part").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
-    peers = Window.partitionBy(*within, "part", order)
-    return (split.withColumn("up_to", F.sum(value).over(inside) - F.sum(value).over(peers))
-            .join(sums, same)
+def words_before(sized: DataFrame) -> DataFrame:
+    """``sized`` plus ``before``: the words of all rows of the same source with a smaller ``turn``."""
+    split = sized.withColumn("part", F.shiftright("turn", 65 - RANGES.bit_length()))
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = split.groupBy("source", "part").agg(F.sum("size").alias("n")).select(
+        F.col("source").alias("of_source"), F.col("part").alias("of_part"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_before"))
+    inside = Window.partitionBy("source", "part").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    return (split.withColumn("up_to", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+            .join(sums, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("part") == F.col("of_part")))
             .withColumn("before", F.col("part_before") + F.col("up_to"))
-            .drop("part", "up_to", "part_before", *[f"of_{c}" for c in [*within, "part"]]))
+            .drop("part", "up_to", "part_before", "of_source", "of_part"))
 
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weights: tuple = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
-    """One row per input row: id, source, size, source_size, target, copies, taken and the row key.
+    """One row per input row: id, source, size, source_size, target, finishes, copies, taken and the row key.
 
-    ``copies`` says how often the mix takes the document, ``taken`` how many
-    words that makes.  Rows equal in id and text are taken equally often.
+    ``finishes`` lists the times at which the mix takes the document, ``copies``
+    how many there are, ``taken`` how many words that makes.  Rows equal in id and text are taken equally often.
     Empty and NULL texts have size 0 and are taken never.  NULL is a source of
     its own.  Reruns agree whatever the partitioning.
     """
@@ -100,29 +93,21 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     budget = spark.createDataFrame([(s, n, targets[s]) for s, n in totals], schema)
     queued = sized.join(budget, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
 
-    served = queued.where("size > 0 AND target > 0")
-    turns = F.shiftright("turn", 64 - RANGES.bit_length() + 1)
-    served = running_total(served, "size", "turn", turns, ["source"])
-    finish = (F.col("before") + F.col("size") / 2 + F.col("round") * F.col("source_size")) / F.col("target")
-    copies = (served.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
-              .withColumn("finish", finish)
-              # Nothing that ends long after every target is met can come before the budget's end.
-              .where("finish <= 2").select(*KEY, "id", "size", "finish"))
-    copies = running_total(copies, "size", "finish", F.floor(F.col("finish") * RANGES), [])
-    total = sum(n for _, n in totals)
-    taken = (copies.where(F.col("before") + F.col("size") / 2 <= F.lit(float(total)))
-             .groupBy(*KEY).agg(F.count("*").alias("times")))
-    rows = served.groupBy(*KEY).agg(F.count("*").alias("rows"))
-    taken = taken.join(rows, KEY).select(*KEY, (F.col("times") / F.col("rows")).cast("int").alias("copies"))
-    return (queued.drop("turn").join(taken, KEY, "left")
-            .withColumn("copies", F.coalesce("copies", F.lit(0)))
+    served = words_before(queued.where("size > 0 AND target > 0"))
+    rounds = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda n: (
+        F.col("before") + F.col("size") / 2 + n * F.col("source_size")) / F.col("target"))
+    served = served.withColumn("finishes", F.filter(rounds, lambda time: time <= 1)).drop("before")
+    rest = queued.where("size = 0 OR target = 0").withColumn("finishes", F.array().cast("array<double>"))
+    return (served.unionByName(rest).drop("turn")
+            .withColumn("copies", F.size("finishes"))
             .withColumn("taken", F.col("size") * F.col("copies")))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         **options) -> DataFrame:
-    """The rows of the mix with the columns of ``docs``; a document taken twice stands there twice."""
+    """The mix in order of finish time, with the columns of ``docs``; a document taken twice stands there twice."""
     plan = plan_mix(docs, id_col, text_col, source_col, **options)
-    copies = materialize(plan.where("copies > 0").select(*KEY, "copies").distinct(), "mix-copies")
-    return (join_verdicts(docs, copies, "inner", id_col, text_col)
-            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
+    taken = materialize(plan.where("copies > 0").select(*KEY, "finishes").dropDuplicates(KEY), "mix-finishes")
+    return (join_verdicts(docs, taken, "inner", id_col, text_col)
+            .select("doc", F.explode("finishes").alias("finish"))
+            .repartitionByRange("finish").sortWithinPartitions("finish").select("doc.*"))
