@@ -73,6 +73,8 @@ class ReportTables:
 
     ``genre_names`` optionally gives the (movie_id, genre_name) pairs
     directly; otherwise they are read through the bridge and the dimension.
+    ``catalog`` optionally gives a cheaper source of all movie ids than
+    ``movies``, whose enrichment is costly to compute.
     """
 
     movies: DataFrame
@@ -80,6 +82,10 @@ class ReportTables:
     movie_genres: DataFrame
     ratings: DataFrame
     genre_names: DataFrame | None = None
+    catalog: DataFrame | None = None
+
+    def movie_ids(self) -> DataFrame:
+        return (self.movies if self.catalog is None else self.catalog).select("movie_id")
 
 
 def report_tables(catalog: DataFrame, ratings: DataFrame, lookup: DataFrame | None) -> ReportTables:
@@ -94,4 +100,4 @@ def report_tables(catalog: DataFrame, ratings: DataFrame, lookup: DataFrame | No
     return ReportTables(build_movies(catalog, lookup, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)),
                         genres, build_movie_genres(catalog, genres),
                         ratings.select("user_id", "movie_id", "rating"),
-                        G.genre_pairs(catalog))
+                        G.genre_pairs(catalog), catalog)

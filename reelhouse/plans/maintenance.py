@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,43 +30,29 @@ def append_ratings(spark: SparkSession, table_path: str, feed_rows: DataFrame, b
         batch_id, lambda first_id: load.build_ratings(feed_rows, ts, first_id))
 
 
-def merge_enrichment(movies: DataFrame, catalog: DataFrame, lookup: DataFrame, load_ts=None) -> DataFrame:
-    """The published movies with the six fields refreshed from ``lookup``.
+def changed_movies(movies: DataFrame, catalog: DataFrame, lookup: DataFrame, load_ts=None) -> DataFrame:
+    """The published movies whose six fields differ in ``lookup``, as they should read now.
 
-    A movie whose six fields change (NULL equal to NULL) takes the new values
-    and ``updated_at = load_ts``; every other movie keeps its row verbatim,
-    audit times included.  Merging the same snapshot again changes nothing.
+    NULL equals NULL.  Such a movie takes the new values and ``updated_at =
+    load_ts``; its other columns stay.  Movies that left the catalogue are not
+    touched.
     """
-    fresh = enrich_movies(catalog, lookup).select("movie_id", *[F.col(c).alias(f"_new_{c}") for c in FIELDS])
-    joined = movies.join(fresh, "movie_id", "left")
-    same = [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in FIELDS]
-    changed = ~(same[0] & same[1] & same[2] & same[3] & same[4] & same[5])
-    ts = load.ts_literal(load_ts)
-    cols = [F.when(changed, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in FIELDS
-            else (F.when(changed, ts).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c))
-            for c in schemas.MOVIES.fieldNames()]
-    return joined.select(*cols)
-
-
-def _unchanged(old: DataFrame, new: DataFrame) -> bool:
-    """Whether two versions hold the same multiset of rows."""
-    return old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
+    fresh = enrich_movies(catalog, lookup).select("movie_id", F.struct(*FIELDS).alias("fresh"))
+    differs = reduce(or_, [~F.col(c).eqNullSafe(F.col(f"fresh.{c}")) for c in FIELDS])
+    new = {c: F.col(f"fresh.{c}") for c in FIELDS} | {"updated_at": load.ts_literal(load_ts)}
+    return movies.join(fresh, "movie_id").where(differs).select(
+        *[new.get(c, F.col(c)).alias(c) for c in schemas.MOVIES.fieldNames()])
 
 
 def refresh_enrichment(spark: SparkSession, movies_path: str, catalog: DataFrame, lookup: DataFrame,
                        load_ts=None) -> bool:
     """Merge a newer lookup snapshot into the published movies table at ``movies_path``.
 
-    Writes a new version only when some movie changed, so a rerun with the
-    same inputs changes nothing.  Returns whether a version was written.
+    Only changed movies are written, so a rerun with the same inputs writes
+    nothing.  Returns whether any movie changed.
     """
     table = VersionedTable(spark, movies_path)
-    current = table.read()
-    merged = merge_enrichment(current, catalog, lookup, load_ts)
-    if _unchanged(current, merged):
-        return False
-    table.commit(merged)
-    return True
+    return table.merge(changed_movies(table.read(), catalog, lookup, load_ts), ["movie_id"])
 
 
 CACHE_SCHEMA = "req_title string, req_year int, body string, fetched_at timestamp, attempts bigint"
@@ -76,28 +65,18 @@ def merge_response_cache(spark: SparkSession, cache_path: str, snapshot: DataFra
     (greatest fetched_at, then greatest body); a miss or failure never
     replaces a hit.  attempts is the snapshot's count of rows for the key
     (the snapshot only grows), or the cached count for keys it does not
-    hold.  Merging the same snapshot again writes nothing.  Returns whether
-    a new cache version was written.
+    hold.  Only changed keys are written, so merging the same snapshot again
+    writes nothing.  Returns whether any key changed.
     """
     table = VersionedTable(spark, cache_path)
     fresh = response_cache_latest(snapshot)
-    old = table.read(CACHE_SCHEMA)
-    o = old.select(*[F.col(c).alias(f"o_{c}") for c in old.columns])
-    key = (o["o_req_title"] == fresh["req_title"]) & o["o_req_year"].eqNullSafe(fresh["req_year"])
-    joined = fresh.join(o, key, "full")
-    new_hit = F.struct(F.col("fetched_at").alias("t"), F.col("body").alias("b"))
-    old_hit = F.struct(F.col("o_fetched_at").alias("t"), F.col("o_body").alias("b"))
-    best = (F.when(F.col("body").isNull(), old_hit).when(F.col("o_body").isNull(), new_hit)
-            .otherwise(F.greatest(new_hit, old_hit)))
-    from_fresh = F.col("req_title").isNotNull()
-    merged = joined.select(
-        F.when(from_fresh, F.col("req_title")).otherwise(F.col("o_req_title")).alias("req_title"),
-        F.when(from_fresh, F.col("req_year")).otherwise(F.col("o_req_year")).alias("req_year"),
-        best.alias("_best"),
-        F.when(from_fresh, F.col("attempts")).otherwise(F.col("o_attempts")).alias("attempts"),
-    ).select("req_title", "req_year", F.col("_best.b").alias("body"), F.col("_best.t").alias("fetched_at"),
-             "attempts")
-    if _unchanged(old, merged):
-        return False
-    table.commit(merged)
-    return True
+    old = table.read(CACHE_SCHEMA).select(
+        F.col("req_title").alias("old_title"), F.col("req_year").alias("old_year"),
+        F.struct("fetched_at", "body").alias("old_hit"), F.col("attempts").alias("old_attempts"))
+    key = (F.col("req_title") == F.col("old_title")) & F.col("req_year").eqNullSafe(F.col("old_year"))
+    # greatest() skips the NULL of a key that is new to the cache.
+    merged = fresh.join(old, key, "left").withColumn("hit", F.greatest(F.struct("fetched_at", "body"), "old_hit"))
+    changed = merged.where(~F.col("hit").eqNullSafe(F.col("old_hit"))
+                           | ~F.col("attempts").eqNullSafe(F.col("old_attempts")))
+    return table.merge(changed.select("req_title", "req_year", "hit.body", "hit.fetched_at", "attempts"),
+                       ["req_title", "req_year"])

@@ -13,11 +13,11 @@ a large group never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import preview, round_half_up
-from reelhouse.operators.joins import salted_join
+from reelhouse.operators.joins import hot_keys, salted_join
 from reelhouse.operators.ratings import only_known
 from reelhouse.plans.load import ReportTables
 
@@ -25,19 +25,23 @@ from reelhouse.plans.load import ReportTables
 DIRECTOR_PLACEHOLDERS = ("", "N/A")
 
 
-def movie_stats(t: ReportTables) -> DataFrame:
-    """movie_id, rating_count, rating_sum, min_rating, max_rating, mean for rated movies."""
-    per_movie = (t.ratings.where(F.col("movie_id").isNotNull())
-                 .groupBy("movie_id")
-                 .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"),
-                      F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")))
-    return (only_known(per_movie, t.movies)
+def stats_by_movie_id(t: ReportTables) -> DataFrame:
+    """movie_id, rating_count, rating_sum, min_rating, max_rating, mean for every rated id, known or not."""
+    return (t.ratings.where(F.col("movie_id").isNotNull())
+            .groupBy("movie_id")
+            .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"),
+                 F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
             .withColumn("mean", F.col("rating_sum") / F.col("rating_count")))
 
 
+def movie_stats(t: ReportTables) -> DataFrame:
+    """The statistics of rated movies that are in the catalogue."""
+    return only_known(stats_by_movie_id(t), t.movie_ids())
+
+
 def rated_movies(t: ReportTables, *movie_cols: str) -> DataFrame:
-    """movie_stats joined to the named movie columns."""
-    return movie_stats(t).join(t.movies.select("movie_id", *movie_cols), "movie_id")
+    """The same statistics with the named movie columns."""
+    return stats_by_movie_id(t).join(t.movies.select("movie_id", *movie_cols), "movie_id")
 
 
 def genre_names(t: ReportTables) -> DataFrame:
@@ -154,8 +158,7 @@ def genre_year_ratings(t: ReportTables) -> DataFrame:
 
 def director_rating_summary(t: ReportTables) -> DataFrame:
     """Per credited director: movies, rated movies, ratings and the mean over ratings."""
-    stats = movie_stats(t)
-    return (credited_directors(t).join(stats, "movie_id", "left")
+    return (credited_directors(t).join(stats_by_movie_id(t), "movie_id", "left")
             .groupBy("director")
             .agg(F.count("*").alias("movies"), F.count("rating_count").alias("rated_movies"),
                  F.coalesce(F.sum("rating_count"), F.lit(0)).alias("ratings"),
@@ -184,18 +187,23 @@ def decade_genre_share(t: ReportTables) -> DataFrame:
 def user_genre_affinity(t: ReportTables) -> DataFrame:
     """Per (user, genre): ratings, mean, and lift over the user's overall mean.
 
-    Ratings are reduced per (user, movie) before the join to the genres; the
-    join on movie_id meets the hot movie, whose rows are salted over many
-    tasks (see ``operators.joins``).
+    Ratings are reduced per (user, movie), then meet the catalogue once, with
+    hot movies salted over many tasks (see ``operators.joins``).  Each pair
+    counts for all genres of its movie and for a NULL genre, which stands for
+    the user as a whole.
     """
-    per_pair = (t.ratings.where(F.col("movie_id").isNotNull())
-                .groupBy("user_id", "movie_id")
-                .agg(F.count("*").alias("n"), F.sum("rating").alias("s")))
-    per_pair = only_known(per_pair, t.movies)
-    per_user = per_pair.groupBy("user_id").agg((F.sum("s") / F.sum("n")).alias("user_mean"))
-    per_genre = (salted_join(per_pair, genre_names(t), "movie_id", F.col("user_id"))
+    rated = t.ratings.where(F.col("movie_id").isNotNull())
+    per_pair = rated.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
+    listed = genre_names(t).groupBy("movie_id").agg(F.collect_list("genre_name").alias("names"))
+    whole = F.array(F.lit(None).cast("string"))
+    genres = t.movie_ids().join(listed, "movie_id", "left").select(
+        "movie_id", F.concat(whole, F.coalesce("names", F.array().cast("array<string>"))).alias("names"))
+    per_genre = (salted_join(per_pair, genres, "movie_id", F.col("user_id"), hot=hot_keys(rated, "movie_id"))
+                 .select("user_id", "n", "s", F.explode("names").alias("genre_name"))
                  .groupBy("user_id", "genre_name")
                  .agg(F.sum("n").alias("ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating")))
-    return (per_genre.join(per_user, "user_id")
-            .select("user_id", "genre_name", "ratings", "avg_rating",
-                    (F.col("avg_rating") - F.col("user_mean")).alias("lift")))
+    # A user has one row per genre here, however many ratings.
+    user_mean = F.max(F.when(F.col("genre_name").isNull(), F.col("avg_rating"))).over(Window.partitionBy("user_id"))
+    return (per_genre.withColumn("lift", F.col("avg_rating") - user_mean)
+            .where(F.col("genre_name").isNotNull())
+            .select("user_id", "genre_name", "ratings", "avg_rating", "lift"))

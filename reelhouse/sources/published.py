@@ -22,10 +22,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import reduce
+from operator import and_
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reelhouse import schemas
 
@@ -83,10 +85,7 @@ def _read_json_rows(spark: SparkSession, path: str, schema: str) -> list[Row]:
     """Rows of small JSON records (markers, commits); none when the path is absent."""
     if not path_matches(spark, path):
         return []
-    try:
-        return spark.read.schema(schema).json(path).collect()
-    except AnalysisException:
-        return []
+    return spark.read.schema(schema).json(path).collect()
 
 
 def publish(spark: SparkSession, output_root: str, run_id: str, run_folder: str,
@@ -165,13 +164,13 @@ class BatchedTable:
 
 
 class VersionedTable:
-    """A table changed by whole new versions, kept beside its base folder.
+    """A table changed by merges that write only the rows they change.
 
-    Version n is written to ``<path>.versions/v=<n>-<attempt>`` and is
-    visible once its write completed (``_SUCCESS``); readers take the newest
-    complete version, or the base folder at ``<path>`` when there is none.
-    Old versions are never touched, so a stopped merge leaves the table as it
-    was.
+    Merge n writes its rows to ``<path>.versions/v=<n>-<attempt>``, each with
+    its key, and is visible once that write completed (``_SUCCESS``).  Readers
+    take the newest row of every changed key and all other rows from the base
+    folder at ``<path>``, if there is one.  Nothing written is ever touched,
+    so a stopped merge leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -179,27 +178,36 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.versions_root = self.path + ".versions"
 
-    def _complete(self) -> list[tuple[int, str]]:
+    def _complete(self) -> dict[int, str]:
+        """The folder of every completed merge, by number."""
         done = glob_paths(self.spark, os.path.join(self.versions_root, "v=*", "_SUCCESS"))
         folders = [p.rsplit("/", 1)[0] for p in done]
-        return sorted((int(f.rsplit("v=", 1)[1].split("-")[0]), f) for f in folders)
-
-    def current_path(self) -> str | None:
-        complete = self._complete()
-        if complete:
-            return complete[-1][1]
-        return self.path if path_matches(self.spark, os.path.join(self.path, "_SUCCESS")) else None
+        return {int(f.rsplit("v=", 1)[1].split("-")[0]): f for f in folders}
 
     def read(self, schema=None) -> DataFrame | None:
-        current = self.current_path()
-        if current is None:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(current)
-
-    def commit(self, df: DataFrame) -> str:
-        """Write ``df`` as the next version and return its folder."""
-        complete = self._complete()
-        number = complete[-1][0] + 1 if complete else 1
-        folder = os.path.join(self.versions_root, f"v={number:08d}-{uuid.uuid4().hex[:8]}")
-        df.write.mode("errorifexists").parquet(folder)
-        return folder
+        """The current rows; without any, an empty frame of ``schema`` or else None."""
+        merges = self._complete()
+        base = (self.spark.read.parquet(self.path)
+                if path_matches(self.spark, os.path.join(self.path, "_SUCCESS")) else None)
+        if not merges:
+            return base if base is not None or schema is None else self.spark.createDataFrame([], schema)
+        changes = self.spark.read.parquet(*merges.values())
+        newest = changes.groupBy("key").agg(F.max_by("row", "version").alias("row"))
+        if base is None:
+            return newest.select("row.*")
+        same = [base[k].eqNullSafe(newest["key"][k]) for k in changes.schema["key"].dataType.names]
+        return base.join(newest, reduce(and_, same), "left_anti").unionByName(newest.select("row.*"))
+
+    def merge(self, changed: DataFrame, keys: list[str]) -> bool:
+        """Add or replace the rows of ``changed``, one per key; returns whether there were any."""
+        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if changed.isEmpty():
+                return False
+            number = max(self._complete(), default=0) + 1
+            folder = os.path.join(self.versions_root, f"v={number:08d}-{uuid.uuid4().hex[:8]}")
+            changed.select(F.lit(number).alias("version"), F.struct(*keys).alias("key"),
+                           F.struct("*").alias("row")).write.mode("errorifexists").parquet(folder)
+            return True
+        finally:
+            changed.unpersist()

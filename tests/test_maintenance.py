@@ -45,6 +45,7 @@ def test_enrichment_refresh_touches_only_changed_movies(spark, tmp_path):
         [("A", 1999, '{"Response":"True","imdbRating":"7.5"}', 200, t0 + dt.timedelta(days=40))], LOOKUP))
     assert maintenance.refresh_enrichment(spark, movies, catalog, later, ts2)
     assert not maintenance.refresh_enrichment(spark, movies, catalog, later, ts2)
+    assert spark.read.parquet(f"{movies}.versions/*").count() == 1
     got = {r.movie_id: (r.imdb_rating, r.created_at, r.updated_at)
            for r in VersionedTable(spark, movies).read().collect()}
     naive1, naive2 = ts1.replace(tzinfo=None), ts2.replace(tzinfo=None)

@@ -73,3 +73,12 @@ def test_no_single_partition_exchange_over_ratings(spark, sf001):
                  "ratings_by_month", "user_activity_summary"]:
         plan = plan_of(getattr(jobs, name)(spark, sf001))
         assert "SinglePartition" not in plan, name
+
+
+@pytest.mark.parametrize("name", ["top_movies_with_genres", "director_rating_summary", "imdb_user_rating_gap"])
+def test_movies_are_enriched_once(spark, sf001, name):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        getattr(jobs, name)(spark, sf001).explain("simple")
+    scans = [line for line in out.getvalue().splitlines() if "FileScan" in line and "lookup_responses" in line]
+    assert len(scans) == 1
