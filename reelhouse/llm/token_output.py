@@ -6,19 +6,19 @@ lengths, and the token ids under the adaptive range coder.  The files are
 Parquet files with one row per block, written by Spark's own committer, so a
 lost task leaves nothing behind and any store that Spark reaches will do.
 
-Tokenizing is cached by word.  A space that follows a visible character always
-starts a new piece of a byte-level vocabulary, so a text may be cut there and
-its words encoded alone.  The few texts with other runs of spaces are encoded
-whole.
+Tokenizing is cached by word.  A space or line end that follows a visible
+character always starts a new piece of a byte-level vocabulary, so a text may
+be cut there and its words encoded alone.  Texts with other runs of white space
+are encoded whole, and so are all texts if the vocabulary splits them another
+way.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import sys
 import types
-from collections import ChainMap
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,6 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_IDS = 1 << 21
 CACHED_WORDS = 500_000
-# Spaces whose surroundings decide how they are cut.
-RUN_OF_SPACES = re.compile(r"  |(?<=\s) (?=\s|$)|^ (?=\s|$)")
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -44,6 +42,11 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def plainly_spaced(text: str) -> bool:
+    """Whether all white space is single spaces, line ends and empty lines between visible characters."""
+    return " ".join(text.split()) == text.removesuffix("\n").replace("\n\n", "\n").replace("\n", " ")
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, by way of a cache of words."""
 
@@ -54,43 +57,42 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.known: dict[str, bytes] = {"": b""}
+        splitter = json.loads(self.tokenizer.pre_tokenizer.__getstate__()) if self.tokenizer.pre_tokenizer else {}
+        self.by_word = self.tokenizer.normalizer is None and splitter == {
+            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+        self.line_end = self.whole(["\n"])[0]
+        self.known: dict[str, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def resolve(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words that are not in the cache; the cache takes them up while it has room."""
-        # A letter before a mark also ends a piece, so marks at a word's end need no entry for each word.
-        parts = {}
-        for word in words:
-            stem = word.rstrip(".,!?;:")
-            plain = stem != word and stem.lstrip(" ").isalpha()
-            parts[word] = (stem, word[len(stem):]) if plain else (word, "")
-        missing = list({p for pair in parts.values() for p in pair} - self.known.keys())
-        found = dict(zip(missing, self.whole(missing)))
-        look = ChainMap(found, self.known)
-        new = {word: look[a] + look[b] for word, (a, b) in parts.items()}
-        if len(self.known) < CACHED_WORDS:
-            self.known.update(found)
-        return new
+    def learn(self, words: set[str]) -> None:
+        """Encode new words as the lines of one text, which its line ends part again."""
+        words = words - {"\n"}
+        self.known["\n"] = self.line_end
+        if not words:
+            return
+        after_space = [w for w in words if w[0] != "\n"]
+        after_line = [w for w in words if w[0] == "\n"]
+        coded, = self.whole(["".join(["\n " + w for w in after_space] + after_line)])
+        starts = (4 * np.flatnonzero(np.frombuffer(coded, "<u4") == np.frombuffer(self.line_end, "<u4"))).tolist()
+        ends = [*starts[1:], len(coded)]
+        split = len(after_space)
+        self.known.update(zip(after_space, [coded[a + 4:b] for a, b in zip(starts[:split], ends)]))
+        self.known.update(zip(after_line, [coded[a:b] for a, b in zip(starts[split:], ends[split:])], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = []
-        for text in texts:
-            if RUN_OF_SPACES.search(text):
-                cut.append(None)
-            else:
-                first, *others = text.split(" ")
-                cut.append([first, *[" " + word for word in others]])
-        known = self.known
-        new = self.resolve({w for words in cut if words for w in words if w not in known})
-        if len(known) < CACHED_WORDS:
-            known.update(new)
-        odd = iter(self.whole([t for t, words in zip(texts, cut) if words is None]))
-        return [next(odd) if words is None else b"".join([known[w] if w in known else new[w] for w in words])
-                for words in cut]
+        if not self.by_word:
+            return self.whole(texts)
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        # Words after a line end keep it; a line end before the text makes its first word one of them.
+        cut = [("\n" + t).replace("\n", " \n").split(" ")[1:] if plainly_spaced(t) else None for t in texts]
+        self.learn(set().union(*filter(None, cut)).difference(self.known))
+        others = iter(self.whole([t for t, words in zip(texts, cut) if words is None]))
+        known, skip = self.known.__getitem__, len(self.line_end)
+        return [next(others) if words is None else b"".join(map(known, words))[skip:] for words in cut]
 
 
 def shared_encoder(definition: str) -> WordEncoder:
