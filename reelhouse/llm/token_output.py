@@ -34,7 +34,8 @@ ship_by_value(__name__)
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_IDS = 1 << 21
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+MARKS = ".,!?;:"
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -61,18 +62,24 @@ class WordEncoder:
         self.by_word = self.tokenizer.normalizer is None and splitter == {
             "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
         self.line_end = self.whole(["\n"])[0]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"\n": self.line_end}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def learn(self, words: set[str]) -> None:
-        """Encode new words as the lines of one text, which its line ends part again."""
-        words = words - {"\n"}
-        self.known["\n"] = self.line_end
-        if not words:
-            return
+        """Encode new words; marks after a letter start a new piece and are encoded apart."""
+        stems = {word: word.rstrip(MARKS) for word in words if word[-1] in MARKS}
+        stems = {word: stem for word, stem in stems.items() if stem[-1:].isalpha()}
+        self.learn_lines(words.difference(stems).union(stems.values()).difference(self.known))
+        tails = {word[len(stem):] for word, stem in stems.items()}
+        tails = dict(zip(tails, self.whole(list(tails))))
+        known = self.known
+        known.update({word: known[stem] + tails[word[len(stem):]] for word, stem in stems.items()})
+
+    def learn_lines(self, words: set[str]) -> None:
+        """Encode words as the lines of one text, which its line ends part again."""
         after_space = [w for w in words if w[0] != "\n"]
         after_line = [w for w in words if w[0] == "\n"]
         coded, = self.whole(["".join(["\n " + w for w in after_space] + after_line)])
@@ -86,7 +93,7 @@ class WordEncoder:
         if not self.by_word:
             return self.whole(texts)
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
+            self.known = {"\n": self.line_end}
         # Words after a line end keep it; a line end before the text makes its first word one of them.
         cut = [("\n" + t).replace("\n", " \n").split(" ")[1:] if plainly_spaced(t) else None for t in texts]
         self.learn(set().union(*filter(None, cut)).difference(self.known))
