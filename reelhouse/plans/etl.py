@@ -116,14 +116,15 @@ def run_load_from_folder(spark: SparkSession, input_folder: str, output_root: st
 
 
 def run_load_with_lookup(spark: SparkSession, catalog: str, ratings: str, fetch, snapshot_path: str,
-                         output_root: str, load_ts=None, **pacing) -> LoadResult:
+                         output_root: str, load_ts=None, **options) -> LoadResult:
     """The whole run: read both inputs, look up every movie that has no stored hit, load and publish.
 
     ``fetch`` is the transport of ``run_lookup``; its responses are kept in
     ``snapshot_path``, so a rerun asks only for what is still missing.
+    ``options`` are those of ``run_lookup``, such as pacing and earlier answers.
     """
     inputs = Inputs.from_paths(spark, catalog, ratings, None)
-    run_lookup(spark, inputs.catalog, snapshot_path, fetch, **pacing)
+    run_lookup(spark, inputs.catalog, snapshot_path, fetch, **options)
     stored = read_snapshot(spark, snapshot_path)
     return run_load(spark, Inputs(inputs.catalog, inputs.ratings, stored), output_root, load_ts)
 

@@ -10,6 +10,10 @@ be resumed with only the keys that still lack a hit.
 Spark may evaluate a plan more than once; the responses are therefore written
 once and read back, never recomputed (a retried task may still repeat its
 calls).  The transport must be importable on the executors.
+
+A transport that needs earlier answers, to revalidate or repeat them, gets the
+one for its key as a third argument.  They are joined to the keys in Spark, so
+no process ever holds more than the answers of its own calls.
 """
 
 from __future__ import annotations
@@ -32,7 +36,8 @@ from reelhouse.session import materialize
 
 ship_by_value(__name__)
 
-Fetch = Callable[[str, "int | None"], "tuple[int | None, str | None]"]
+Fetch = Callable[..., "tuple[int | None, str | None]"]
+EARLIER = "earlier_body"
 
 _RESPONSE_ARROW = pa.schema([("req_title", pa.string()), ("req_year", pa.int32()), ("body", pa.string()),
                              ("http_status", pa.int32()), ("fetched_at", pa.timestamp("us", tz="UTC"))])
@@ -41,12 +46,11 @@ _RESPONSE_ARROW = pa.schema([("req_title", pa.string()), ("req_year", pa.int32()
 def _caller(fetch: Fetch, pause_seconds: float):
     def call_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            titles = batch.column("req_title").to_pylist()
-            years = batch.column("req_year").to_pylist()
+            columns = [column.to_pylist() for column in batch.columns]
             out = {name: [] for name in _RESPONSE_ARROW.names}
-            for title, year in zip(titles, years):
+            for title, year, *earlier in zip(*columns):
                 try:
-                    status, body = fetch(title, year)
+                    status, body = fetch(title, year, *earlier)
                 except Exception:
                     status, body = None, None
                 out["req_title"].append(title)
@@ -65,10 +69,11 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, partitions: int = 8,
     """req_title, req_year, body, http_status, fetched_at: one call per request row.
 
     ``partitions`` tasks call concurrently, each pausing ``partitions /
-    rate_per_second`` seconds after every call.
+    rate_per_second`` seconds after every call.  A column ``earlier_body`` of
+    the requests is passed to ``fetch`` too.
     """
     pause = partitions / rate_per_second if rate_per_second > 0 else 0.0
-    keyed = requests.select(*KEY).repartition(partitions, *KEY)
+    keyed = requests.select(*KEY, *[c for c in requests.columns if c == EARLIER]).repartition(partitions, *KEY)
     return keyed.mapInArrow(_caller(fetch, pause), schemas.LOOKUP)
 
 
@@ -86,6 +91,11 @@ def _without_hits(keys: DataFrame, snapshot: DataFrame) -> DataFrame:
     return keys.join(done, key_match(keys, done, KEY, ("_t", "_y")), "left_anti")
 
 
+def _with_earlier(keys: DataFrame, earlier: DataFrame) -> DataFrame:
+    found = earlier.select(F.col("req_title").alias("_t"), F.col("req_year").alias("_y"), F.col("body").alias(EARLIER))
+    return keys.join(found, key_match(keys, found, KEY, ("_t", "_y")), "left").select(*KEY, EARLIER)
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The snapshot stored under ``path`` (all fetch folders), or None if empty."""
     if not path_matches(spark, os.path.join(path, "fetch-*")):
@@ -95,19 +105,29 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
 
 def run_lookup(spark: SparkSession, catalog: DataFrame, snapshot_path: str, fetch: Fetch,
                limit: int | None = None, partitions: int = 8, rate_per_second: float = 10.0,
-               round_calls: int = 1000) -> int:
+               round_calls: int = 1000, earlier: DataFrame | None = None) -> int:
     """Look up every pending key once and append the responses to the snapshot.
 
     Calls are made in rounds of about ``round_calls``, and each round's
     responses are stored before the next begins, so a stop loses one round at
     most.  Returns the number of calls made.  Rerunning after a stop calls only
     the keys that still have no hit.
+
+    ``earlier`` has at most one ``body`` per key; ``fetch`` gets it, or None,
+    as its third argument.
     """
     pending = materialize(pending_requests(catalog, read_snapshot(spark, snapshot_path), limit), "pending-lookups")
     rounds = -(-pending.count() // round_calls)
+    in_round = F.pmod(F.xxhash64(*KEY), F.lit(max(rounds, 1)))
+    if earlier is None:
+        pending = pending.withColumn("round", in_round)
+    else:
+        # The rows of a round lie together, so that each round reads little more than its own answers.
+        answered = _with_earlier(pending, earlier).withColumn("round", in_round)
+        pending = materialize(answered.repartition("round").sortWithinPartitions("round"), "earlier-answers")
     calls = 0
     for number in range(rounds):
-        due = pending.where(F.pmod(F.xxhash64(*KEY), F.lit(rounds)) == number)
+        due = pending.where(F.col("round") == number)
         responses = fetch_responses(due, fetch, partitions, rate_per_second)
         calls += write_counted(responses, os.path.join(snapshot_path, f"fetch-{uuid.uuid4().hex[:12]}"), "lookup")
     return calls

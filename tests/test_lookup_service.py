@@ -74,3 +74,13 @@ def test_limited_runs_finish_the_catalogue_and_a_stop_loses_one_round(spark, tmp
     kept = read_snapshot(spark, stopped).count()
     assert 0 < kept < 30
     assert run_lookup(spark, catalog, stopped, flaky_service, partitions=2, rate_per_second=0) == 30 - kept
+
+
+def test_each_call_gets_the_earlier_answer_for_its_key(spark, tmp_path):
+    catalog = spark.createDataFrame([(1, "Oak (1999)", "x"), (2, "Elm", "x"), (3, "Ash (2001)", "x")], CATALOG)
+    earlier = spark.createDataFrame([("Oak", 1999, "a"), ("Elm", None, "b"), ("Ash", 1999, "c")],
+                                    "req_title string, req_year int, body string")
+    run_lookup(spark, catalog, str(tmp_path), lambda title, year, body: (200, f"again {body}"), partitions=2,
+               rate_per_second=0, round_calls=1, earlier=earlier)
+    rows = {r.req_title: r.body for r in read_snapshot(spark, str(tmp_path)).collect()}
+    assert rows == {"Oak": "again a", "Elm": "again b", "Ash": "again None"}
