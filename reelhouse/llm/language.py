@@ -232,15 +232,14 @@ def predict_language(docs: DataFrame, model: dict, keep: list[str | Column], tex
     return rows.mapInArrow(run, f"kept {kept}, lang_pred string, score double").select("kept.*", "lang_pred", "score")
 
 
-def drop_unidentified(docs: DataFrame, model: dict, least: float = 0.5, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """``docs`` without texts that have no letter or whose likeliest language has a chance below ``least``.
+def drop_unidentified(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without texts that have no letter.
 
-    A model without languages cannot tell, and rejects nothing.
+    Short texts stay however close their likeliest languages are.  A model
+    without languages cannot tell, and rejects nothing.
     """
     if not model["languages"]:
         return docs
     judged = predict_language(docs, model, row_key(id_col, text_col), text_col)
-    rejected = materialize(judged.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
-                           .select(*KEY), "unidentified")
+    rejected = materialize(judged.where(F.col("lang_pred") == UNKNOWN).select(*KEY), "unidentified")
     return join_verdicts(docs, rejected, "left_anti", id_col, text_col).select("doc.*")
