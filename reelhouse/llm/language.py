@@ -157,17 +157,18 @@ def learn_pieces(pieces: list[str], words: list[Counter]) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   vocabulary: str | None = None, sample_texts: int = SAMPLE_TEXTS) -> dict:
-    """Learn from rows with a text and a language; about ``sample_texts`` rows per language, chosen by hash."""
+    """Learn from rows with a text and a language; about ``sample_texts`` distinct texts per language, chosen by hash."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text IS NOT NULL AND lang IS NOT NULL")
     # One row per language.
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     languages = sorted(sizes)
     counts = {lang: Counter() for lang in languages}
     if languages:
         share = F.create_map(*[x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(sample_texts / n))])
         place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-        for row in rows.where(place < share[F.col("lang")]).toLocalIterator():
+        # All copies of a text are drawn together, and count once.
+        for row in rows.where(place < share[F.col("lang")]).distinct().toLocalIterator():
             counts[row["lang"]].update(words_of(row["text"]))
     pieces = vocabulary_pieces(vocabulary)
     return {"languages": languages, "pieces": pieces, "shares": learn_pieces(pieces, list(counts.values()))}
