@@ -6,11 +6,13 @@ Texts and lists are returned as digests, so results stay small.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import (
-    decontamination, exact_dedup, language, line_dedup, mixing, personal_data, sharding, simhash,
+    clustering, decontamination, exact_dedup, language, line_dedup, minhash, mixing, personal_data, sharding, simhash,
     token_output, toxicity,
 )
 from reelhouse.session import work_folder
@@ -56,6 +58,23 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component of documents that share 85% of their five-word shingles."""
+    return minhash.near_duplicates(read(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def cluster_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's cluster, with the spread of the cluster and of all clusters."""
+    found = clustering.cluster_vectors(read(spark, sf_dir, "embeddings"))
+    spread = {row["cluster"]: row["n"] for row in
+              found.members.groupBy("cluster").agg(F.sum("distance").alias("n")).collect()}  # one row per cluster
+    facts = [(n, spread.get(n, 0), sum(spread.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+             for n, c in enumerate(found.centroids.tolist())]
+    facts = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.members.join(F.broadcast(facts), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document stands in the token files written from the documents, and a checksum of its ids."""
     return written_tokens(read(spark, sf_dir, "documents"))
