@@ -463,3 +463,85 @@ pairs AS (
 SELECT user_id, movie_id, versions, first_rating, latest_rating, latest_rating - first_rating AS change,
        first_rated_at, latest_rated_at
 FROM pairs WHERE n_values > 1"""
+
+PLOT_NEIGHBOURS_UNRATED_SQL = _with(TITLES_CTE, RESPONSES_CTE, ENRICHED_CTE, r"""
+plot_words AS (
+  SELECT movie_id, lower(UNNEST(regexp_extract_all(plot, '[\p{L}\p{Nd}]+'))) AS word FROM movies WHERE plot <> 'N/A'),
+counts AS (SELECT movie_id, word, count(*) AS times FROM plot_words GROUP BY ALL),
+spread AS (
+  SELECT word, ln((SELECT count(DISTINCT movie_id) FROM counts) / count(*)) AS rarity FROM counts GROUP BY word),
+weights AS (SELECT movie_id, word, times * rarity AS weight FROM counts JOIN spread USING (word)),
+lengths AS (SELECT movie_id, sqrt(sum(weight * weight)) AS length FROM weights GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_movie_id, sum(a.weight * b.weight) AS product
+  FROM weights a JOIN weights b USING (word)
+  WHERE a.movie_id NOT IN (SELECT movie_id FROM user_ratings WHERE movie_id IS NOT NULL)
+    AND b.movie_id IN (SELECT movie_id FROM user_ratings)
+  GROUP BY ALL),
+alike AS (
+  SELECT p.movie_id, similar_movie_id, round(product / (a.length * b.length), 6) AS similarity
+  FROM pairs p JOIN lengths a ON a.movie_id = p.movie_id JOIN lengths b ON b.movie_id = similar_movie_id
+  WHERE a.length * b.length > 0),
+ranked AS (
+  SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id) AS rank,
+         similar_movie_id, similarity
+  FROM alike WHERE similarity > 0)""") + "SELECT * FROM ranked WHERE rank <= 10"
+
+RATING_SESSIONS_SQL = _with("""
+gaps AS (
+  SELECT *, CASE WHEN rated_at - lag(rated_at) OVER by_user <= 1800 THEN 0 ELSE 1 END AS opens
+  FROM user_ratings WINDOW by_user AS (PARTITION BY user_id ORDER BY rated_at)),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY rated_at RANGE UNBOUNDED PRECEDING) AS session FROM gaps)""") + """
+SELECT user_id, make_timestamp(min(rated_at) * 1000000) AS started_at, make_timestamp(max(rated_at) * 1000000) AS ended_at,
+       count(*) AS ratings, count(DISTINCT movie_id) AS movies, avg(rating) AS avg_rating
+FROM numbered GROUP BY user_id, session"""
+
+RATING_COHORT_RETENTION_SQL = _with("""
+months AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', make_timestamp(rated_at * 1000000)) AS DATE) AS month FROM user_ratings),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM months GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohorts GROUP BY cohort_month)""") + """
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS active_users,
+       any_value(cohort_users) AS cohort_users, count(*) / any_value(cohort_users) AS retention
+FROM months JOIN cohorts USING (user_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month"""
+
+ARRIVAL_LATENESS_SQL = _with("""
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, row_no ORDER BY arrived_at, rated_at, user_id) AS rn
+  FROM rating_deliveries),
+late AS (
+  SELECT user_id, CAST(make_timestamp(rated_at * 1000000) AS DATE) AS day, arrived_at - rated_at AS seconds
+  FROM ranked WHERE rn = 1),
+scopes AS (
+  SELECT 'day' AS scope, day, NULL::BIGINT AS user_id, seconds FROM late
+  UNION ALL SELECT 'user', NULL, user_id, seconds FROM late)""") + """
+SELECT scope, day, user_id, count(*) AS ratings, avg(seconds) AS avg_seconds,
+       quantile_disc(seconds, 0.5) AS median_seconds, quantile_disc(seconds, 0.99) AS p99_seconds,
+       max(seconds) AS max_seconds, count(*) FILTER (WHERE seconds < 0) AS clock_ahead
+FROM scopes GROUP BY scope, day, user_id"""
+
+_FACTS = "{" + ", ".join(f"'{c}': {c}" for c in ("imdb_id", "director", "plot", "box_office", "runtime", "imdb_rating")) + "}"
+
+HISTORY_CTES = (RESPONSES_CTE, f"""
+moments AS (
+  SELECT *, row_number() OVER (PARTITION BY req_title, req_year, fetched_at ORDER BY body DESC) AS at_once
+  FROM classified WHERE outcome = 'hit'),
+stated AS (SELECT req_title, req_year, fetched_at, {_fields("obody")} FROM moments WHERE at_once = 1),
+turns AS (
+  SELECT *, CASE WHEN row_number() OVER by_key > 1 AND {_FACTS} IS NOT DISTINCT FROM lag({_FACTS}) OVER by_key
+                 THEN 0 ELSE 1 END AS opens
+  FROM stated WINDOW by_key AS (PARTITION BY req_title, req_year ORDER BY fetched_at)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY req_title, req_year ORDER BY fetched_at) AS version FROM turns),
+versions AS (
+  SELECT req_title, req_year, version, min(fetched_at) AS valid_from, any_value(imdb_id) AS imdb_id,
+         any_value(director) AS director, any_value(plot) AS plot, any_value(box_office) AS box_office,
+         any_value(runtime) AS runtime, any_value(imdb_rating) AS imdb_rating, count(*) AS hits
+  FROM numbered GROUP BY req_title, req_year, version),
+history AS (
+  SELECT req_title, req_year, valid_from,
+         lead(valid_from) OVER (PARTITION BY req_title, req_year ORDER BY version) AS valid_to,
+         imdb_id, director, plot, box_office, runtime, imdb_rating, hits
+  FROM versions)""")
+
+ENRICHMENT_HISTORY_SQL = _with(*HISTORY_CTES) + "SELECT * FROM history"

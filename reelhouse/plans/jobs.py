@@ -13,12 +13,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.operators import activity
 from reelhouse.operators import approx as A
 from reelhouse.operators import catalog as C
+from reelhouse.operators import deliveries
+from reelhouse.operators import history
 from reelhouse.operators import minhash as MH
 from reelhouse.operators import ml as ML
 from reelhouse.operators import genres as G
 from reelhouse.operators import lookup as L
+from reelhouse.operators import plots
 from reelhouse.operators import quality
 from reelhouse.operators import ratings as RT
 from reelhouse.operators import similarity as S
@@ -26,7 +30,7 @@ from reelhouse.plans import etl, load, maintenance, reports
 from reelhouse.plans import report_runner as report_runner_plan
 from reelhouse.session import checkpoint_root, work_folder
 from reelhouse.sources.published import VersionedTable, read_run_table, write_counted
-from reelhouse.sources.tables import read_catalog, read_lookup, read_ratings
+from reelhouse.sources.tables import read_catalog, read_deliveries, read_lookup, read_ratings
 
 # Load time used by the jobs below, so that their published audit columns are
 # reproducible from run to run.
@@ -318,3 +322,27 @@ def rating_scale_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def rerating_changes(spark: SparkSession, folder: str) -> DataFrame:
     return RT.rerating_changes(read_ratings(spark, folder))
+
+
+# ---- histories and deliveries ----------------------------------------------------
+
+def plot_neighbours_unrated(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = read_catalog(spark, folder)
+    enriched = L.enrich_movies(catalog, read_lookup(spark, folder))
+    return plots.plot_neighbours_unrated(catalog, read_ratings(spark, folder), enriched)
+
+
+def rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rating_sessions(read_ratings(spark, folder))
+
+
+def rating_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rating_cohort_retention(read_ratings(spark, folder))
+
+
+def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.arrival_lateness(read_deliveries(spark, folder))
+
+
+def enrichment_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.enrichment_history(read_lookup(spark, folder))

@@ -17,6 +17,9 @@ RATINGS = _schema(("user_id", T.LongType()), ("movie_id", T.LongType()),
                   ("rating", T.DoubleType()), ("rated_at", T.LongType()))
 LOOKUP = _schema(("req_title", T.StringType()), ("req_year", T.IntegerType()), ("body", T.StringType()),
                  ("http_status", T.IntegerType()), ("fetched_at", T.TimestampType()))
+DELIVERIES = _schema(("batch_id", T.LongType()), ("row_no", T.LongType()), ("arrived_at", T.LongType()),
+                     ("user_id", T.LongType()), ("movie_id", T.LongType()), ("rating", T.DoubleType()),
+                     ("rated_at", T.LongType()))
 
 # CSV exports of the catalogue and the ratings feed.
 CATALOG_CSV = _schema(("movieId", T.LongType()), ("title", T.StringType()), ("genres", T.StringType()))

@@ -18,6 +18,7 @@ from reelhouse.sources.csv import read_csv
 CATALOG_TABLE = "catalog_movies"
 RATINGS_TABLE = "user_ratings"
 LOOKUP_TABLE = "lookup_responses"
+DELIVERIES_TABLE = "rating_deliveries"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,6 +40,11 @@ def read_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return read_lookup_path(spark, table_path(folder, LOOKUP_TABLE))
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The batches in which later ratings were delivered, one row per row and delivery."""
+    return spark.read.schema(schemas.DELIVERIES).parquet(table_path(folder, DELIVERIES_TABLE))
+
+
 def read_lookup_path(spark: SparkSession, path: str) -> DataFrame:
     """A snapshot as one table or as the folders that the lookup job adds round by round."""
     return spark.read.schema(schemas.LOOKUP).option("recursiveFileLookup", "true").parquet(path)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-INPUTS = ("catalog_movies", "user_ratings", "lookup_responses")
+INPUTS = ("catalog_movies", "user_ratings", "lookup_responses", "rating_deliveries")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

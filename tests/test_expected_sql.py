@@ -61,6 +61,11 @@ CASES = {
     "approx_median_by_genre": (jobs.approx_median_by_genre, X.MEDIAN_BY_GENRE_SQL, False),
     "movie_etl_full_refresh": (jobs.movie_etl_full_refresh, X.MOVIE_ETL_FULL_REFRESH_SQL, False),
     "row_counts": (jobs.row_counts, X.ROW_COUNTS_SQL, False),
+    "plot_neighbours_unrated": (jobs.plot_neighbours_unrated, X.PLOT_NEIGHBOURS_UNRATED_SQL, False),
+    "rating_sessions": (jobs.rating_sessions, X.RATING_SESSIONS_SQL, False),
+    "rating_cohort_retention": (jobs.rating_cohort_retention, X.RATING_COHORT_RETENTION_SQL, False),
+    "arrival_lateness": (jobs.arrival_lateness, X.ARRIVAL_LATENESS_SQL, False),
+    "enrichment_history": (jobs.enrichment_history, X.ENRICHMENT_HISTORY_SQL, False),
     "movie_etl_without_lookup": (jobs.movie_etl_without_lookup, X.movies_without_lookup_sql(_TS), False),
 }
 
