@@ -117,10 +117,25 @@ def read_run_table(spark: SparkSession, run_folder: str, name: str) -> DataFrame
         raise RunNotPublished(run_folder)
     path = os.path.join(run_folder, name)
     if name == "ratings":
-        return BatchedTable(spark, path).read()
+        return read_ratings_table(spark, path).select(*schemas.PUBLISHED_RATINGS.fieldNames())
     return VersionedTable(spark, path).read()
 
 
+def read_ratings_table(spark: SparkSession, path: str) -> DataFrame:
+    """A published ratings table with what deliveries brought since.
+
+    Delivered rows carry their batch_id and row_no; both are NULL for others.
+    """
+    rows = BatchedTable(spark, path).read().withColumns({"batch_id": F.lit(None).cast("long"), "row_no": F.lit(None).cast("long")})
+    delivered = delivered_rows(spark, path).read()
+    return rows if delivered is None else rows.unionByName(delivered.select(*rows.columns))
+
+
+def delivered_rows(spark: SparkSession, path: str) -> VersionedTable:
+    """The delivered rows of the ratings table at ``path``, by batch_id and row_no."""
+    return VersionedTable(spark, os.path.join(path, "delivered"))
+
+
 class BatchedTable:
     """A Parquet table grown by idempotent, all-or-nothing batch appends."""
 
@@ -139,6 +154,19 @@ class BatchedTable:
     def last_id(self) -> int:
         return max((int(r["last_id"]) for r in self.commits()), default=0)
 
+    def reserve_ids(self, name: str, count: int) -> int:
+        """Set ``count`` ids aside for rows kept elsewhere and return the first; they are never given again."""
+        first_id = self.last_id() + 1
+        record = f"{name}-{uuid.uuid4().hex[:12]}"
+        self._commit(record, record, "", first_id, first_id + count - 1, 0)
+        return first_id
+
+    def _commit(self, record_name: str, batch_id: str, folder: str, first_id: int, last_id: int, rows: int) -> None:
+        record = Row(batch_id=batch_id, folder=folder, first_id=first_id, last_id=last_id, rows=rows,
+                     committed_at=dt.datetime.now(dt.timezone.utc).isoformat())
+        (self.spark.createDataFrame([record]).coalesce(1).write.mode("errorifexists")
+         .json(os.path.join(self.path, COMMITS, record_name)))
+
     def read(self) -> DataFrame:
         folders = [r["folder"] for r in self.commits() if int(r["rows"]) > 0]
         if not folders:
@@ -156,10 +184,7 @@ class BatchedTable:
         attempt = uuid.uuid4().hex[:12]
         folder = os.path.join(self.path, BATCHES, f"{batch_id}-{attempt}")
         rows = write_counted(build(first_id), folder, batch_id)
-        record = Row(batch_id=batch_id, folder=folder, first_id=first_id, last_id=first_id + rows - 1,
-                     rows=rows, committed_at=dt.datetime.now(dt.timezone.utc).isoformat())
-        (self.spark.createDataFrame([record]).coalesce(1).write.mode("errorifexists")
-         .json(os.path.join(self.path, COMMITS, f"{batch_id}-{attempt}")))
+        self._commit(f"{batch_id}-{attempt}", batch_id, folder, first_id, first_id + rows - 1, rows)
         return rows
 
 
@@ -198,16 +223,30 @@ class VersionedTable:
         same = [base[k].eqNullSafe(newest["key"][k]) for k in changes.schema["key"].dataType.names]
         return base.join(newest, reduce(and_, same), "left_anti").unionByName(newest.select("row.*"))
 
-    def merge(self, changed: DataFrame, keys: list[str]) -> bool:
-        """Add or replace the rows of ``changed``, one per key; returns whether there were any."""
+    def last_merge(self) -> int:
+        """The number of the last completed merge, 0 without any."""
+        return max(self._complete(), default=0)
+
+    def changes(self, after: int) -> DataFrame | None:
+        """(version, row, before) of every row changed by merges after number ``after``; None without any."""
+        folders = [folder for number, folder in self._complete().items() if number > after]
+        return self.spark.read.parquet(*folders).select("version", "row", "before") if folders else None
+
+    def merge(self, changed: DataFrame, keys: list[str], before: str | None = None) -> bool:
+        """Add or replace the rows of ``changed``, one per key; returns whether there were any.
+
+        ``before`` may name a column holding the row that is replaced, as a
+        struct.  It is kept for ``changes`` and is not part of the row.
+        """
         changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if changed.isEmpty():
                 return False
             number = max(self._complete(), default=0) + 1
             folder = os.path.join(self.versions_root, f"v={number:08d}-{uuid.uuid4().hex[:8]}")
-            changed.select(F.lit(number).alias("version"), F.struct(*keys).alias("key"),
-                           F.struct("*").alias("row")).write.mode("errorifexists").parquet(folder)
+            row = F.struct(*[F.col(f"`{c}`") for c in changed.columns if c != before])
+            changed.select(F.lit(number).alias("version"), F.struct(*keys).alias("key"), row.alias("row"),
+                           *([F.col(before).alias("before")] if before else [])).write.mode("errorifexists").parquet(folder)
             return True
         finally:
             changed.unpersist()
