@@ -15,6 +15,7 @@ import os
 import re
 import sys
 import types
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -24,8 +25,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.shipping import ship_by_value
 from reelhouse.llm.plain_words import spaced_letters
-from reelhouse.llm.rows import KEY, join_verdicts, row_key
-from reelhouse.session import materialize
 
 ship_by_value(__name__)
 
@@ -41,7 +40,6 @@ CACHED_WORDS = 400_000
 STRANGE = 1e-7
 # Words that count as one piece of evidence: neighbouring words are not independent.
 SOFTEN = 4.0
-LETTER = re.compile(r"[^\W\d_]")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 START = "▁"
 
@@ -53,7 +51,12 @@ def vocabulary_pieces(path: str | None = None) -> list[str]:
     model = sentencepiece.SentencePieceProcessor(
         model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     pieces = {model.id_to_piece(n).lower() for n in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and re.fullmatch(rf"{START}?[^\W\d_]*", p) and p)
+    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and p and all(map(in_word, p.removeprefix(START))))
+
+
+def in_word(character: str) -> bool:
+    """Letters and the marks that combine with them, such as vowel signs."""
+    return character.isalpha() or unicodedata.category(character)[0] == "M"
 
 
 def words_of(text: str | None) -> list[str]:
@@ -62,7 +65,7 @@ def words_of(text: str | None) -> list[str]:
     found = spaced_letters(text.lower()).split()
     if found and max(map(len, found)) > LONGEST_WORD:
         found = [w[n:n + LONGEST_WORD] for w in found for n in range(0, len(w), LONGEST_WORD)]
-    return found if LETTER.search(text) else []
+    return found if any(map(str.isalpha, text)) else []
 
 
 class Vocabulary:
@@ -150,7 +153,8 @@ def learn_pieces(pieces: list[str], words: list[Counter]) -> np.ndarray:
                     * (seen / whole)[arcs.word])
             for n in range(len(words)):
                 expected[:, n] += np.bincount(arcs.piece, part[:, n], len(pieces) + 1)
-        shares = expected / expected.sum(axis=0)
+        # No share falls so low that a word's probability vanishes, however much else a language holds.
+        shares = np.maximum(expected / expected.sum(axis=0), STRANGE)
         shares[-1] = STRANGE
     return shares
 
@@ -233,14 +237,15 @@ def predict_language(docs: DataFrame, model: dict, keep: list[str | Column], tex
     return rows.mapInArrow(run, f"kept {kept}, lang_pred string, score double").select("kept.*", "lang_pred", "score")
 
 
-def drop_unidentified(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without texts that have no letter.
+def keep_identified(docs: DataFrame, model: dict, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` without texts that have no letter, and with the language found where ``lang_col`` is NULL.
 
     Short texts stay however close their likeliest languages are.  A model
-    without languages cannot tell, and rejects nothing.
+    without languages cannot tell, and changes nothing.
     """
     if not model["languages"]:
         return docs
-    judged = predict_language(docs, model, row_key(id_col, text_col), text_col)
-    rejected = materialize(judged.where(F.col("lang_pred") == UNKNOWN).select(*KEY), "unidentified")
-    return join_verdicts(docs, rejected, "left_anti", id_col, text_col).select("doc.*")
+    judged = predict_language(docs, model, [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")], text_col)
+    lang = F.coalesce(F.col("doc")[lang_col], F.col("lang_pred"))
+    return judged.where(F.col("lang_pred") != UNKNOWN).select(
+        *[(lang if c == lang_col else F.col("doc")[c]).alias(c) for c in docs.columns])

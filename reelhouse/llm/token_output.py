@@ -48,6 +48,18 @@ def plainly_spaced(text: str) -> bool:
     return " ".join(text.split()) == text.removesuffix("\n").replace("\n\n", "\n").replace("\n", " ")
 
 
+class KnownWords(dict):
+    """Coded words; asking for others lists them in ``missing`` and gives nothing."""
+
+    def __init__(self, *known):
+        super().__init__(*known)
+        self.missing: list[str] = []
+
+    def __missing__(self, word: str) -> bytes:
+        self.missing.append(word)
+        return b""
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, by way of a cache of words."""
 
@@ -56,13 +68,13 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self.tokenizer.get_vocab_size()
         splitter = json.loads(self.tokenizer.pre_tokenizer.__getstate__()) if self.tokenizer.pre_tokenizer else {}
         self.by_word = self.tokenizer.normalizer is None and splitter == {
             "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
         self.line_end = self.whole(["\n"])[0]
-        self.known: dict[str, bytes] = {"\n": self.line_end}
+        self.known = KnownWords({"\n": self.line_end})
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -72,7 +84,7 @@ class WordEncoder:
         """Encode new words; marks after a letter start a new piece and are encoded apart."""
         stems = {word: word.rstrip(MARKS) for word in words if word[-1] in MARKS}
         stems = {word: stem for word, stem in stems.items() if stem[-1:].isalpha()}
-        self.learn_lines(words.difference(stems).union(stems.values()).difference(self.known))
+        self.learn_lines({word for word in words.difference(stems).union(stems.values()) if word not in self.known})
         tails = {word[len(stem):] for word, stem in stems.items()}
         tails = dict(zip(tails, self.whole(list(tails))))
         known = self.known
@@ -93,13 +105,27 @@ class WordEncoder:
         if not self.by_word:
             return self.whole(texts)
         if len(self.known) > CACHED_WORDS:
-            self.known = {"\n": self.line_end}
-        # Words after a line end keep it; a line end before the text makes its first word one of them.
-        cut = [("\n" + t).replace("\n", " \n").split(" ")[1:] if plainly_spaced(t) else None for t in texts]
-        self.learn(set().union(*filter(None, cut)).difference(self.known))
-        others = iter(self.whole([t for t, words in zip(texts, cut) if words is None]))
-        known, skip = self.known.__getitem__, len(self.line_end)
-        return [next(others) if words is None else b"".join(map(known, words))[skip:] for words in cut]
+            self.known = KnownWords({"\n": self.line_end})
+        known, skip, coded, again, others = self.known, len(self.line_end), [b""] * len(texts), [], []
+        for n, text in enumerate(texts):
+            # A special token is one id wherever it stands, also within a word.
+            if not plainly_spaced(text) or any(token in text for token in self.special):
+                others.append(n)
+                continue
+            # Words after a line end keep it; a line end before the text makes its first word one of them.
+            words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
+            missing = len(known.missing)
+            coded[n] = b"".join(map(known.__getitem__, words))[skip:]
+            if len(known.missing) > missing:
+                again.append((n, words))
+        if known.missing:
+            self.learn(set(known.missing))
+            known.missing = []
+            for n, words in again:
+                coded[n] = b"".join(map(known.__getitem__, words))[skip:]
+        for n, ids in zip(others, self.whole([texts[n] for n in others])):
+            coded[n] = ids
+        return coded
 
 
 def shared_encoder(definition: str) -> WordEncoder:
