@@ -13,8 +13,8 @@ from reelhouse.session import materialize
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject texts without a recognisable language."""
-    return language.drop_unidentified(docs, language.fit_languages(docs))
+    """Name the language of documents that lack one, and reject texts in none."""
+    return language.keep_identified(docs, language.fit_languages(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
