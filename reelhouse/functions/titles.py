@@ -35,3 +35,20 @@ def decade(year: Column | str) -> Column:
     """The year floored to a multiple of ten (years are never negative)."""
     y = _c(year)
     return (y - y % 10).cast("int")
+
+
+def natural_order(title: Column) -> Column:
+    """A title with its trailing article in front again: 'Harbor, The' becomes 'The Harbor'."""
+    return F.regexp_replace(strip_ws(title), r"(?is)^(.*), (the|an?)\z", "$2 $1")
+
+
+def second_titles(title: Column) -> Column:
+    """Further titles to look a movie up by: its main title and the one in final brackets, in natural word order.
+
+    Brackets without a letter, such as a year, hold no title.
+    """
+    parts = r"(?s)^(.*)\(([^(]*)\)\z"
+    bracketed = title.rlike(parts)
+    main = F.when(bracketed, F.regexp_extract(title, parts, 1)).otherwise(title)
+    other = F.regexp_extract(title, parts, 2)
+    return F.array(natural_order(main), F.when(bracketed & other.rlike(r"\p{L}"), natural_order(other)))

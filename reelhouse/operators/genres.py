@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import strip_ws
+from reelhouse.operators.quantiles import values_at_ranks
 
 PIPE = r"\|"
 
@@ -110,3 +111,23 @@ def genre_cooccurrence(catalog: DataFrame) -> DataFrame:
             .select(F.explode(pairs).alias("p"))
             .groupBy(F.col("p.genre_a").alias("genre_a"), F.col("p.genre_b").alias("genre_b"))
             .agg(F.count("*").alias("movies")))
+
+
+def box_office_by_genre(pairs: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per genre: movies, and sum and median of their known box office and mean of their known runtimes.
+
+    A box office reads '$1,234,567', a runtime '97 min'; anything else is
+    unknown and counts nowhere.
+    """
+    earned = F.regexp_replace(F.regexp_extract(strip_ws("box_office"), r"^\$([0-9]+|[0-9]{1,3}(,[0-9]{3})+)\z", 1), ",", "")
+    minutes = F.regexp_extract(strip_ws("runtime"), r"^([0-9]+) min\z", 1)
+    facts = enriched.select("movie_id", earned.try_cast("long").alias("earned"), minutes.try_cast("long").alias("minutes"))
+    rows = pairs.join(facts, "movie_id", "left")
+    middle = values_at_ranks(rows.where("earned IS NOT NULL").select("genre_name", "earned"), ["genre_name"], "earned", {
+        "lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1})
+    totals = rows.groupBy("genre_name").agg(
+        F.count("*").alias("movies"), F.count("earned").alias("with_box_office"), F.sum("earned").alias("total_box_office"),
+        F.avg("minutes").alias("avg_runtime"))
+    return totals.join(middle, "genre_name", "left").select(
+        "genre_name", "movies", "with_box_office", "total_box_office",
+        ((F.col("lower") + F.col("upper")) / 2).alias("median_box_office"), "avg_runtime")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import responses as R
+from reelhouse.functions.titles import second_titles
 from reelhouse.operators.catalog import parse_titles
 
 KEY = ("req_title", "req_year")
@@ -128,6 +129,13 @@ def lookup_resume_pending(catalog: DataFrame, lookup: DataFrame) -> DataFrame:
                     "last_attempt"))
 
 
+def lookup_second_titles(catalog: DataFrame, lookup: DataFrame) -> DataFrame:
+    """req_title, req_year, second_title: other titles to ask for where the lookup has found nothing yet."""
+    pending = lookup_resume_pending(catalog, lookup)
+    titles = pending.select(*KEY, F.explode(F.array_distinct(second_titles(F.col("req_title")))).alias("second_title"))
+    return titles.where("second_title <> '' AND second_title <> req_title")
+
+
 def lookup_outcome_report(lookup: DataFrame) -> DataFrame:
     """outcome, responses, request_keys, share: all four outcomes always present."""
     classified = classify_responses(lookup)

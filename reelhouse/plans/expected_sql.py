@@ -545,3 +545,68 @@ history AS (
   FROM versions)""")
 
 ENRICHMENT_HISTORY_SQL = _with(*HISTORY_CTES) + "SELECT * FROM history"
+
+RATINGS_AS_KNOWN_THEN_SQL = _with(TITLES_CTE, *HISTORY_CTES, """
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, row_no ORDER BY arrived_at DESC, rated_at DESC, rating DESC,
+                                 user_id DESC, movie_id DESC NULLS LAST) AS rn
+    FROM rating_deliveries) WHERE rn = 1),
+known AS (
+  SELECT batch_id, row_no, movie_id, rating, rated_at FROM newest
+  UNION ALL SELECT NULL, NULL, movie_id, rating, rated_at FROM user_ratings),
+earlier AS (
+  SELECT batch_id, row_no, count(*) OVER before AS ratings, avg(rating) OVER before AS mean
+  FROM known WHERE movie_id IS NOT NULL
+  WINDOW before AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+facts AS (
+  SELECT t.movie_id, h.director, h.imdb_rating, h.valid_from, h.valid_to
+  FROM titles t JOIN history h ON t.clean_title = h.req_title AND t.release_year IS NOT DISTINCT FROM h.req_year)""") + """
+SELECT n.batch_id, n.row_no, n.user_id, n.movie_id, n.rating, n.rated_at, f.director, f.imdb_rating,
+       f.valid_from AS facts_from, coalesce(e.ratings, 0) AS earlier_ratings, e.mean AS earlier_avg
+FROM newest n LEFT JOIN earlier e USING (batch_id, row_no)
+LEFT JOIN facts f ON n.movie_id = f.movie_id AND epoch(f.valid_from) <= n.rated_at
+  AND (f.valid_to IS NULL OR epoch(f.valid_to) > n.rated_at)"""
+
+MOVIE_REPUTATION_CHANGES_SQL = _with("""
+moments AS (
+  SELECT movie_id, rated_at, count(*) AS n, sum(rating) AS stars
+  FROM user_ratings WHERE movie_id IS NOT NULL GROUP BY ALL),
+sides AS (
+  SELECT movie_id, rated_at, sum(n) OVER movie - sum(n) OVER since AS b, sum(n) OVER since AS s,
+         sum(stars) OVER movie - sum(stars) OVER since AS before_stars, sum(stars) OVER since AS since_stars
+  FROM moments WINDOW movie AS (PARTITION BY movie_id),
+                      since AS (PARTITION BY movie_id ORDER BY rated_at DESC)),
+splits AS (
+  SELECT *, before_stars / b AS avg_before, since_stars / s AS avg_since,
+         round(b * s / (b + s) * (since_stars / s - before_stars / b) ** 2, 6) AS strength
+  FROM sides WHERE b >= 20 AND s >= 20)""") + """
+SELECT movie_id, make_timestamp(rated_at * 1000000) AS changed_at, CAST(b AS BIGINT) AS ratings_before,
+       CAST(s AS BIGINT) AS ratings_since, avg_before, avg_since, strength
+FROM splits WHERE strength > 0
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY strength DESC, rated_at) = 1"""
+
+_IN_ORDER = "regexp_replace({}, '(?is)^(.*), (the|an?)$', '\\2 \\1')"
+
+LOOKUP_SECOND_TITLES_SQL = f"""
+WITH pending AS ({LOOKUP_RESUME_PENDING_SQL}),
+parts AS (
+  SELECT req_title, req_year, regexp_matches(req_title, '\\([^(]*\\)$') AS bracketed,
+         regexp_extract(req_title, '(?s)^(.*)\\([^(]*\\)$', 1) AS main, regexp_extract(req_title, '\\(([^(]*)\\)$', 1) AS other
+  FROM pending),
+titles AS (
+  SELECT req_title, req_year, CASE WHEN bracketed THEN main ELSE req_title END AS part FROM parts
+  UNION ALL SELECT req_title, req_year, other FROM parts WHERE regexp_matches(other, '\\p{{L}}'))
+SELECT DISTINCT req_title, req_year, {_IN_ORDER.format(_strip("part"))} AS second_title
+FROM titles WHERE second_title <> '' AND second_title <> req_title"""
+
+BOX_OFFICE_BY_GENRE_SQL = _with(TITLES_CTE, RESPONSES_CTE, ENRICHED_CTE, GENRES_CTE, f"""
+facts AS (
+  SELECT movie_id,
+         TRY_CAST(replace(regexp_extract({_strip("box_office")}, '^\\$([0-9]+|[0-9]{{1,3}}(,[0-9]{{3}})+)$', 1), ',', '') AS BIGINT)
+           AS earned,
+         TRY_CAST(regexp_extract({_strip("runtime")}, '^([0-9]+) min$', 1) AS BIGINT) AS minutes
+  FROM movies)""") + """
+SELECT genre_name, count(*) AS movies, count(earned) AS with_box_office, CAST(sum(earned) AS BIGINT) AS total_box_office,
+       CAST(median(earned) AS DOUBLE) AS median_box_office, avg(minutes) AS avg_runtime
+FROM pairs LEFT JOIN facts USING (movie_id) GROUP BY genre_name"""

@@ -346,3 +346,21 @@ def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrichment_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.enrichment_history(read_lookup(spark, folder))
+
+
+def ratings_as_known_then(spark: SparkSession, folder: str) -> DataFrame:
+    return history.ratings_as_known_then(read_catalog(spark, folder), read_ratings(spark, folder),
+                                         read_lookup(spark, folder), read_deliveries(spark, folder))
+
+
+def movie_reputation_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.movie_reputation_changes(read_ratings(spark, folder))
+
+
+def lookup_second_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return L.lookup_second_titles(read_catalog(spark, folder), read_lookup(spark, folder))
+
+
+def box_office_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = read_catalog(spark, folder)
+    return G.box_office_by_genre(G.genre_pairs(catalog), L.enrich_movies(catalog, read_lookup(spark, folder)))

@@ -66,6 +66,10 @@ CASES = {
     "rating_cohort_retention": (jobs.rating_cohort_retention, X.RATING_COHORT_RETENTION_SQL, False),
     "arrival_lateness": (jobs.arrival_lateness, X.ARRIVAL_LATENESS_SQL, False),
     "enrichment_history": (jobs.enrichment_history, X.ENRICHMENT_HISTORY_SQL, False),
+    "ratings_as_known_then": (jobs.ratings_as_known_then, X.RATINGS_AS_KNOWN_THEN_SQL, False),
+    "movie_reputation_changes": (jobs.movie_reputation_changes, X.MOVIE_REPUTATION_CHANGES_SQL, False),
+    "lookup_second_titles": (jobs.lookup_second_titles, X.LOOKUP_SECOND_TITLES_SQL, False),
+    "box_office_by_genre": (jobs.box_office_by_genre, X.BOX_OFFICE_BY_GENRE_SQL, False),
     "movie_etl_without_lookup": (jobs.movie_etl_without_lookup, X.movies_without_lookup_sql(_TS), False),
 }
 
