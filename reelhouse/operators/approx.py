@@ -76,14 +76,14 @@ def stratified_rating_sample(catalog: DataFrame, ratings: DataFrame, fraction: f
                              seed: int = 42) -> DataFrame:
     """decade, user_id, movie_id, rating, rated_at: each rating kept with probability ``fraction``.
 
-    The keep decision hashes the row's file and position in that file (the
+    The keep decision hashes the row's file name and position in that file (the
     scan's ``_metadata``) with the seed: exact repeats are decided
     independently, and a rerun over the same files keeps the same rows
     however the work is partitioned.  The cut happens in the scan's stage,
     so only the sampled rows meet the catalogue.
     """
     decades = parse_titles(catalog).where(F.col("decade").isNotNull()).select("movie_id", "decade")
-    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"), F.lit(seed))
+    position = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
     uniform = F.pmod(position, F.lit(1 << 30)) / F.lit(float(1 << 30))
     kept = ratings.where(F.col("movie_id").isNotNull() & (uniform < fraction))
     return (kept.join(decades, "movie_id")
