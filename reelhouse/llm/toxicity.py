@@ -13,7 +13,9 @@ of labelled texts.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ TERM_SHARE = 0.01
 TERM_RATIO = 20.0
 EXCEPTION_TEXTS = 3
 STEM_LENGTHS = range(4, 11)
+# The weights of a model that saw no toxic text.
+NEVER = np.array([-30.0, 0.0, 0.0])
 
 # Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = str.maketrans("аеорсхуіѕјһԁԛԝвкмнтαοερντυκι", "aeopcxyisjhdqwbkmhtaoepvtuki")
@@ -104,9 +108,15 @@ def build_matcher(terms: dict[str, float], exceptions: list[str]):
 def measure(matcher, folded: str) -> tuple[float, int]:
     """(summed weights outside exception phrases, length) of a folded text."""
     hits = list(matcher.iter(folded)) if len(matcher) else []
-    excused = [(end - size, end) for end, (size, weight) in hits if weight is None]
-    total = sum(weight for end, (size, weight) in hits if weight is not None
-                and not any(a <= end - size and end <= b for a, b in excused))
+    excused = sorted((end - size, end) for end, (size, weight) in hits if weight is None)
+    starts, reach = [start for start, _ in excused], list(accumulate((end for _, end in excused), max))
+
+    def is_excused(start: int, end: int) -> bool:
+        """Whether one of the phrases that begin by ``start`` lasts until ``end``."""
+        before = bisect_right(starts, start)
+        return before > 0 and reach[before - 1] >= end
+
+    total = sum(weight for end, (size, weight) in hits if weight is not None and not is_excused(end - size, end))
     return total, len(folded) - 2
 
 
@@ -146,6 +156,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     found = np.array([measure(matcher, t) for t in clean + toxic], float).reshape(-1, 2)
     importance = np.repeat([sizes.get(0, 1) / max(len(clean), 1), sizes.get(1, 1) / max(len(toxic), 1)],
                            [len(clean), len(toxic)])
+    if not toxic:
+        return {"terms": {}, "exceptions": [], "weights": NEVER}
     weights = fit_chance(signals(found), np.repeat([0.0, 1.0], [len(clean), len(toxic)]), importance)
     return {"terms": terms, "exceptions": exceptions, "weights": weights}
 
@@ -154,7 +166,7 @@ def score_toxicity(docs: DataFrame, model: dict, keep: list[str | Column], text_
     """The ``keep`` columns plus ``score`` from 0 to 1.
 
     Only the text decides.  NULL and empty texts get the score of a text
-    without any term, and so does every text if nothing could be learnt.
+    without any term.  A model that saw no toxic text calls nothing toxic.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.struct(*keep).alias("kept"), F.col(text_col).alias("text"))
