@@ -12,7 +12,6 @@ segmentations, from a bounded sample of labelled texts.
 from __future__ import annotations
 
 import os
-import re
 import sys
 import types
 import unicodedata
