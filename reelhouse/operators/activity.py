@@ -1,10 +1,12 @@
-"""How users rate over time: sittings and retention."""
+"""How users rate over time: sittings, retention and weekly charts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.operators.ratings import only_known
+
 # Users' histories are cut at these times, so that a very active user is many tasks' work.
 RANGE_SECONDS = 30 * 86_400
 MONTHS = 60
@@ -71,3 +73,24 @@ def rating_cohort_retention(ratings: DataFrame) -> DataFrame:
     return counts.withColumn("cohort_users", size).select(
         first_day.alias("cohort_month"), (F.col("month") - F.col("cohort")).cast("int").alias("months_since"),
         "active_users", "cohort_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def weekly_movie_charts(catalog: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` catalogue movies that most users rated in each week, with how they did on earlier charts.
+
+    Weeks begin on Monday, in UTC.  Users are counted per movie and week before
+    any ranking, so the windows see one row per movie and week.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86_400).cast("int"))
+    raters = (ratings.where("movie_id IS NOT NULL")
+              .select(F.trunc(day, "week").alias("week_start"), "movie_id", "user_id").distinct())
+    counts = only_known(raters.groupBy("week_start", "movie_id").agg(F.count("*").alias("users")), catalog)
+    place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("users"), "movie_id"))
+    charts = counts.withColumn("rank", place).where(F.col("rank") <= k)
+
+    so_far = Window.partitionBy("movie_id").orderBy("week_start")
+    week_before = F.lag("week_start").over(so_far) == F.date_sub("week_start", 7)
+    return charts.select(
+        "week_start", "rank", "movie_id", "users",
+        F.when(week_before, F.lag("rank").over(so_far)).alias("previous_rank"),
+        F.min("rank").over(so_far).alias("best_rank"), F.count("*").over(so_far).alias("weeks_on_chart"))

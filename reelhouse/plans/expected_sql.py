@@ -607,3 +607,39 @@ facts AS (
 SELECT genre_name, count(*) AS movies, count(earned) AS with_box_office, CAST(sum(earned) AS BIGINT) AS total_box_office,
        CAST(median(earned) AS DOUBLE) AS median_box_office, avg(minutes) AS avg_runtime
 FROM pairs LEFT JOIN facts USING (movie_id) GROUP BY genre_name"""
+
+LOOKUP_SPELLING_CANDIDATES_SQL = f"""
+WITH pending AS ({LOOKUP_RESUME_PENDING_SQL}),
+found AS ({RESPONSE_CACHE_LATEST_SQL}),
+missed AS (
+  SELECT req_title, req_year FROM pending p WHERE EXISTS (
+    FROM ({_with(RESPONSES_CTE)} SELECT * FROM classified WHERE outcome = 'miss') m
+    WHERE m.req_title = p.req_title AND m.req_year IS NOT DISTINCT FROM p.req_year)),
+compared AS (
+  SELECT m.req_title, m.req_year, f.req_title AS found_title, f.req_year AS found_year,
+         CAST(levenshtein(lower(m.req_title), lower(f.req_title)) AS INTEGER) AS typos
+  FROM missed m JOIN found f ON abs(m.req_year - f.req_year) <= 1 OR (m.req_year IS NULL AND f.req_year IS NULL))
+SELECT * FROM compared WHERE typos <= least(2, length(lower(req_title)) // 5)"""
+
+LOCKSTEP_RATER_GROUPS_SQL = """
+WITH RECURSIVE rated AS (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM user_ratings WHERE movie_id IS NOT NULL),
+pairs AS (
+  SELECT a.user_id AS a, b.user_id AS b
+  FROM rated a JOIN rated b ON a.movie_id = b.movie_id AND a.rating = b.rating AND a.user_id <> b.user_id
+    AND abs(a.rated_at - b.rated_at) <= 604800
+  GROUP BY ALL HAVING count(DISTINCT a.movie_id) >= 3),
+reached AS (SELECT a, a AS b FROM pairs UNION SELECT r.a, p.b FROM reached r JOIN pairs p ON p.a = r.b),
+groups AS (SELECT a AS user_id, min(b) AS group_id, count(*) AS group_users FROM reached GROUP BY a)
+SELECT user_id, group_id, (SELECT count(*) FROM pairs WHERE a = user_id) AS partners, group_users FROM groups"""
+
+WEEKLY_MOVIE_CHARTS_SQL = """
+WITH counts AS (
+  SELECT CAST(date_trunc('week', make_timestamp(rated_at * 1000000)) AS DATE) AS week_start, movie_id,
+         count(DISTINCT user_id) AS users
+  FROM user_ratings SEMI JOIN catalog_movies USING (movie_id) GROUP BY ALL),
+charts AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY users DESC, movie_id) AS INTEGER) AS rank
+  FROM counts QUALIFY rank <= 10)
+SELECT c.week_start, c.rank, c.movie_id, c.users, any_value(e.rank) FILTER (e.week_start = c.week_start - 7) AS previous_rank,
+       min(e.rank) AS best_rank, count(*) AS weeks_on_chart
+FROM charts c JOIN charts e ON c.movie_id = e.movie_id AND e.week_start <= c.week_start GROUP BY ALL"""

@@ -22,10 +22,12 @@ from reelhouse.operators import minhash as MH
 from reelhouse.operators import ml as ML
 from reelhouse.operators import genres as G
 from reelhouse.operators import lookup as L
+from reelhouse.operators import lockstep
 from reelhouse.operators import plots
 from reelhouse.operators import quality
 from reelhouse.operators import ratings as RT
 from reelhouse.operators import similarity as S
+from reelhouse.operators import spelling
 from reelhouse.plans import etl, load, maintenance, reports
 from reelhouse.plans import report_runner as report_runner_plan
 from reelhouse.session import checkpoint_root, work_folder
@@ -364,3 +366,15 @@ def lookup_second_titles(spark: SparkSession, folder: str) -> DataFrame:
 def box_office_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     catalog = read_catalog(spark, folder)
     return G.box_office_by_genre(G.genre_pairs(catalog), L.enrich_movies(catalog, read_lookup(spark, folder)))
+
+
+def lookup_spelling_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return spelling.lookup_spelling_candidates(read_catalog(spark, folder), read_lookup(spark, folder))
+
+
+def lockstep_rater_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return lockstep.lockstep_rater_groups(read_ratings(spark, folder))
+
+
+def weekly_movie_charts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.weekly_movie_charts(read_catalog(spark, folder), read_ratings(spark, folder))

@@ -70,6 +70,9 @@ CASES = {
     "movie_reputation_changes": (jobs.movie_reputation_changes, X.MOVIE_REPUTATION_CHANGES_SQL, False),
     "lookup_second_titles": (jobs.lookup_second_titles, X.LOOKUP_SECOND_TITLES_SQL, False),
     "box_office_by_genre": (jobs.box_office_by_genre, X.BOX_OFFICE_BY_GENRE_SQL, False),
+    "lookup_spelling_candidates": (jobs.lookup_spelling_candidates, X.LOOKUP_SPELLING_CANDIDATES_SQL, False),
+    "lockstep_rater_groups": (jobs.lockstep_rater_groups, X.LOCKSTEP_RATER_GROUPS_SQL, False),
+    "weekly_movie_charts": (jobs.weekly_movie_charts, X.WEEKLY_MOVIE_CHARTS_SQL, False),
     "movie_etl_without_lookup": (jobs.movie_etl_without_lookup, X.movies_without_lookup_sql(_TS), False),
 }
 
