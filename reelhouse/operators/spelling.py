@@ -2,10 +2,10 @@
 
 Two texts at most k edits apart become equal when at most k characters are
 deleted from each.  Short titles are therefore joined on what remains of them
-after up to two deletions.  Long titles have too many such remainders; of
-theirs, at least one half has at most one edit, so halves are joined on what
-remains after up to one deletion.  Either way the work follows the titles that
-are nearly alike, not all pairs.
+after up to two deletions.  Long titles have too many such remainders, but two
+edits leave one third of a title as it was, at most two characters further on
+or back, so they are joined on thirds.  Either way the work follows the titles
+that are nearly alike, not all pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from reelhouse.operators.lookup import KEY, classify_responses, key_match, looku
 
 MAX_TYPOS = 2
 CHARACTERS_PER_TYPO = 5
-# Titles asked about are compared as a whole up to this length, and in halves beyond it.
+# Titles asked about are compared as a whole up to this length, and by thirds beyond it.
 WHOLE = 20
 
 
@@ -37,11 +37,11 @@ def _whole(title: Column, typos: Column) -> Column:
             .otherwise(_remainders(title, 2)))
 
 
-def _halves(title: Column, cut: Column) -> Column:
-    """What is left of both sides of the cut after up to one deletion, marked by side."""
-    head = F.transform(_remainders(F.substring(title, F.lit(1), cut), 1), lambda t: F.concat(F.lit("head "), t))
-    tail = F.transform(_remainders(F.substr(title, cut + 1), 1), lambda t: F.concat(F.lit("tail "), t))
-    return F.concat(head, tail)
+def _thirds(title: Column, length: Column, shift: Column) -> list[Column]:
+    """The three parts of a title where those of a title of ``length`` lie, moved by ``shift``, marked with both places."""
+    starts = [F.floor(length * n / 3).cast("int") for n in range(4)]
+    return [F.concat_ws(" ", F.lit(n), length, F.substring(title, F.greatest(F.lit(1), starts[n] + shift + 1),
+                                                           starts[n + 1] - starts[n])) for n in range(3)]
 
 
 def _typos(length: Column) -> Column:
@@ -56,17 +56,17 @@ def close_titles(missed: DataFrame, found: DataFrame) -> DataFrame:
     their case, is at most two and at most a fifth of the missed title.
     """
     length, title = F.length("title"), F.col("title")
-    half = F.floor(length / 2).cast("int")
+    reach = F.sequence(F.lit(-MAX_TYPOS), F.lit(MAX_TYPOS))
 
     asked = missed.select(*KEY, F.lower("req_title").alias("title")).select(
         "*", _typos(length).alias("allowed"),
         F.explode(F.when(F.col("req_year").isNull(), F.array(F.lit(None).cast("int"))).otherwise(
             F.array(*[F.col("req_year") + n for n in (-1, 0, 1)]))).alias("year"))
-    # The found title may be two characters shorter or longer, and its first half may have gained or lost two.
-    cuts = F.sequence(half - MAX_TYPOS, half + MAX_TYPOS)
+    # The found title may be two characters shorter or longer.
+    thirds = F.flatten(F.transform(reach, lambda more: F.flatten(F.transform(
+        reach, lambda shift: F.array(*_thirds(title, length + more, shift))))))
     asked = asked.withColumn("part", F.explode(
-        F.when(length <= WHOLE, _whole(title, F.col("allowed")))
-        .otherwise(F.array_distinct(F.flatten(F.transform(cuts, lambda cut: _halves(title, cut)))))))
+        F.when(length <= WHOLE, _whole(title, F.col("allowed"))).otherwise(F.array_distinct(thirds))))
 
     # A found title may be asked for by one that is longer and so may hold more typos.
     offered = found.select(F.col("req_title").alias("found_title"), F.col("req_year").alias("found_year"),
@@ -75,10 +75,11 @@ def close_titles(missed: DataFrame, found: DataFrame) -> DataFrame:
     nothing = F.array().cast("array<string>")
     offered = offered.withColumn("found_part", F.explode(F.concat(
         F.when(size <= WHOLE + MAX_TYPOS, _whole(name, _typos(size + MAX_TYPOS))).otherwise(nothing),
-        F.when(size > WHOLE - MAX_TYPOS, _halves(name, F.floor(size / 2).cast("int"))).otherwise(nothing))))
+        F.when(size > WHOLE - MAX_TYPOS, F.array(*_thirds(name, size, F.lit(0)))).otherwise(nothing))))
 
     met = asked.join(offered, (asked["part"] == offered["found_part"]) & asked["year"].eqNullSafe(offered["found_year"]))
-    near = met.withColumn("typos", F.levenshtein("title", "found")).where("typos <= allowed")
+    # The limit keeps the distance's cost linear in the titles' length; beyond it the distance reads -1.
+    near = met.withColumn("typos", F.levenshtein("title", "found", MAX_TYPOS)).where("typos BETWEEN 0 AND allowed")
     return near.select(*KEY, "found_title", "found_year", "typos").distinct()
 
 
