@@ -179,14 +179,13 @@ def rerating_changes(ratings: DataFrame) -> DataFrame:
     """
     per_time = (ratings.where(F.col("movie_id").isNotNull())
                 .groupBy("user_id", "movie_id", "rated_at")
-                .agg(F.min("rating").alias("lo"), F.max("rating").alias("hi"), F.count("*").alias("n"),
-                     F.collect_set("rating").alias("values")))
+                .agg(F.min("rating").alias("lo"), F.max("rating").alias("hi"), F.count("*").alias("n")))
     per_pair = (per_time.groupBy("user_id", "movie_id")
                 .agg(F.sum("n").alias("versions"),
-                     F.size(F.array_distinct(F.flatten(F.collect_list("values")))).alias("_values"),
+                     F.min("lo").alias("_lowest"), F.max("hi").alias("_highest"),
                      F.min_by("lo", "rated_at").alias("first_rating"), F.min("rated_at").alias("first_rated_at"),
                      F.max_by("hi", "rated_at").alias("latest_rating"), F.max("rated_at").alias("latest_rated_at")))
-    return (per_pair.where(F.col("_values") > 1)
+    return (per_pair.where(F.col("_lowest") < F.col("_highest"))
             .select("user_id", "movie_id", "versions", "first_rating", "latest_rating",
                     (F.col("latest_rating") - F.col("first_rating")).alias("change"),
                     "first_rated_at", "latest_rated_at"))
