@@ -38,6 +38,8 @@ ship_by_value(__name__)
 
 Fetch = Callable[..., "tuple[int | None, str | None]"]
 EARLIER = "earlier_body"
+# A round that took less is followed by one of twice its size.
+ROUND_SECONDS = 60.0
 
 _RESPONSE_ARROW = pa.schema([("req_title", pa.string()), ("req_year", pa.int32()), ("body", pa.string()),
                              ("http_status", pa.int32()), ("fetched_at", pa.timestamp("us", tz="UTC"))])
@@ -108,26 +110,32 @@ def run_lookup(spark: SparkSession, catalog: DataFrame, snapshot_path: str, fetc
                round_calls: int = 1000, earlier: DataFrame | None = None) -> int:
     """Look up every pending key once and append the responses to the snapshot.
 
-    Calls are made in rounds of about ``round_calls``, and each round's
-    responses are stored before the next begins, so a stop loses one round at
-    most.  Returns the number of calls made.  Rerunning after a stop calls only
+    Calls are made in rounds, and each round's responses are stored before the
+    next begins, so a stop loses one round at most.  The first has about
+    ``round_calls`` calls; rounds grow while they take less than
+    ``ROUND_SECONDS``, so that a fast service is not held up by many small
+    ones.  Returns the number of calls made.  Rerunning after a stop calls only
     the keys that still have no hit.
 
     ``earlier`` has at most one ``body`` per key; ``fetch`` gets it, or None,
     as its third argument.
     """
     pending = materialize(pending_requests(catalog, read_snapshot(spark, snapshot_path), limit), "pending-lookups")
-    rounds = -(-pending.count() // round_calls)
-    in_round = F.pmod(F.xxhash64(*KEY), F.lit(max(rounds, 1)))
+    shares = -(-pending.count() // round_calls)
+    share = F.pmod(F.xxhash64(*KEY), F.lit(max(shares, 1)))
     if earlier is None:
-        pending = pending.withColumn("round", in_round)
+        pending = pending.withColumn("share", share)
     else:
-        # The rows of a round lie together, so that each round reads little more than its own answers.
-        answered = _with_earlier(pending, earlier).withColumn("round", in_round)
-        pending = materialize(answered.repartition("round").sortWithinPartitions("round"), "earlier-answers")
-    calls = 0
-    for number in range(rounds):
-        due = pending.where(F.col("round") == number)
+        # The rows of a share lie together, so that each round reads little more than its own answers.
+        answered = _with_earlier(pending, earlier).withColumn("share", share)
+        pending = materialize(answered.repartition("share").sortWithinPartitions("share"), "earlier-answers")
+    calls, done, size = 0, 0, 1
+    while done < shares:
+        began = time.monotonic()
+        due = pending.where((F.col("share") >= done) & (F.col("share") < done + size))
         responses = fetch_responses(due, fetch, partitions, rate_per_second)
         calls += write_counted(responses, os.path.join(snapshot_path, f"fetch-{uuid.uuid4().hex[:12]}"), "lookup")
+        done += size
+        if time.monotonic() - began < ROUND_SECONDS:
+            size *= 2
     return calls

@@ -84,3 +84,12 @@ def test_each_call_gets_the_earlier_answer_for_its_key(spark, tmp_path):
                rate_per_second=0, round_calls=1, earlier=earlier)
     rows = {r.req_title: r.body for r in read_snapshot(spark, str(tmp_path)).collect()}
     assert rows == {"Oak": "again a", "Elm": "again b", "Ash": "again None"}
+
+
+def test_a_fast_service_is_not_held_up_by_many_small_rounds(spark, tmp_path):
+    # Made-up catalogue of sixty movies.
+    catalog = spark.createDataFrame([(n, f"T{n} (2000)", None) for n in range(60)], CATALOG)
+    calls = run_lookup(spark, catalog, str(tmp_path), lambda title, year: (200, title), partitions=2,
+                       rate_per_second=0, round_calls=1)
+    assert calls == read_snapshot(spark, str(tmp_path)).select("req_title").distinct().count() == 60
+    assert len(list(tmp_path.glob("fetch-*"))) == 6
