@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import materialize
 
+ROWS_PER_TASK = 1_000_000
 
 
+def tasks_for(ratings: DataFrame) -> int:
+    """The number of tasks for grouping ``ratings`` by keys that hardly repeat.
+
+    Grouped where they are read, such rows don't get fewer, and a task holds
+    one group for nearly every row of its file split.  Dealt out by their keys
+    first, over this many tasks, each holds about ``ROWS_PER_TASK``.
+    """
+    return max(ratings.sparkSession.sparkContext.defaultParallelism, -(-ratings.count() // ROWS_PER_TASK))
+
 
 def known_movies(catalog: DataFrame) -> DataFrame:
     """The catalogue's movie ids (unique: the catalogue promises it and the load checks it)."""
@@ -111,13 +121,18 @@ def unrated_movies(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def user_activity_summary(ratings: DataFrame) -> DataFrame:
     """Per user: rows, distinct movies, mean, first and last time and active UTC days."""
-    day = F.floor(F.col("rated_at") / 86400)
-    return (ratings.groupBy("user_id")
-            .agg(F.count("*").alias("ratings"), F.count_distinct("movie_id").alias("movies"),
-                 F.avg("rating").alias("avg_rating"),
-                 F.timestamp_seconds(F.min("rated_at")).alias("first_rated"),
-                 F.timestamp_seconds(F.max("rated_at")).alias("last_rated"),
-                 F.count_distinct(day).alias("active_days")))
+    tasks = tasks_for(ratings)
+    movies = ratings.repartition(tasks, "user_id", "movie_id").groupBy("user_id", "movie_id").agg(
+        F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("stars"),
+        F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at"))
+    days = ratings.select("user_id", F.floor(F.col("rated_at") / 86400).alias("day"))
+    days = days.repartition(tasks, "user_id", "day").distinct()
+    return (movies.unionByName(days, allowMissingColumns=True).groupBy("user_id")
+            .agg(F.sum("n").alias("ratings"), F.count("movie_id").alias("movies"),
+                 (F.sum("stars") / F.sum("rated")).alias("avg_rating"),
+                 F.timestamp_seconds(F.min("first_at")).alias("first_rated"),
+                 F.timestamp_seconds(F.max("last_at")).alias("last_rated"),
+                 F.count("day").alias("active_days")))
 
 
 def movie_rating_histogram(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
