@@ -160,9 +160,12 @@ def rating_value_distribution(ratings: DataFrame) -> DataFrame:
 def ratings_by_month(ratings: DataFrame) -> DataFrame:
     """Per UTC calendar month of the event: rows, distinct users, mean rating."""
     month = F.trunc(F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int")), "month")
-    return (ratings.groupBy(month.alias("month"))
-            .agg(F.count("*").alias("ratings"), F.count_distinct("user_id").alias("users"),
-                 F.avg("rating").alias("avg_rating")))
+    per_user = (ratings.select(month.alias("month"), "user_id", "rating").repartition(tasks_for(ratings), "month", "user_id")
+                .groupBy("month", "user_id")
+                .agg(F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("stars")))
+    return (per_user.groupBy("month")
+            .agg(F.sum("n").alias("ratings"), F.count("user_id").alias("users"),
+                 (F.sum("stars") / F.sum("rated")).alias("avg_rating")))
 
 
 # The feed allowed whole stars only before this day (UTC); later ratings use half steps.

@@ -25,3 +25,11 @@ def test_user_activity_is_dealt_out_first(feed, monkeypatch):
     assert dealt_over(summary, 20)
     assert {r.user_id: (r.ratings, r.movies) for r in summary.collect()} == {
         u: (6 if u < 5 else 5, 5) for u in range(7)}
+
+
+def test_monthly_users_are_dealt_out_first(feed, monkeypatch):
+    monkeypatch.setattr(RT, "ROWS_PER_TASK", 2)
+    months = RT.ratings_by_month(feed)
+    assert dealt_over(months, 20)
+    assert [(str(r.month), r.ratings, r.users) for r in months.orderBy("month").collect()] == [
+        ("1970-01-01", 30, 7), ("1970-02-01", 10, 7)]
