@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.catalog import parse_titles
+from reelhouse.operators.joins import hot_keys
 from reelhouse.operators.ratings import only_known
 from reelhouse.session import materialize
 
+# Movies whose raters one task estimates, about; each takes a few kilobytes.
+MOVIES_PER_TASK = 20_000
+
 
 def approx_distinct_raters(catalog: DataFrame, ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
     """movie_id, ratings (exact), approx_users (HyperLogLog++ with relative error ``rsd``).
@@ -21,12 +25,21 @@ def approx_distinct_raters(catalog: DataFrame, ratings: DataFrame, rsd: float =
     ``rsd`` 0.02 selects 4,096 registers: a standard error of 1.6%, so about
     99% of estimates fall within 5%; small sets are counted almost exactly
     by the sketch's linear-counting range.
+
+    The few movies with a large share of the ratings are reduced where they
+    are read.  All others are first brought together, so that each has one
+    sketch and not one in every task that reads some of its ratings.
     """
-    per_movie = (ratings.where(F.col("movie_id").isNotNull())
-                 .groupBy("movie_id")
-                 .agg(F.count("*").alias("ratings"),
-                      F.approx_count_distinct("user_id", rsd).alias("approx_users")))
-    return only_known(per_movie, catalog)
+    rated = ratings.where(F.col("movie_id").isNotNull()).select("movie_id", "user_id")
+    hot = F.broadcast(materialize(hot_keys(rated, "movie_id"), "hot-movies"))
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, -(-catalog.count() // MOVIES_PER_TASK))
+
+    def estimate(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("movie_id").agg(F.count("*").alias("ratings"),
+                                            F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+
+    others = estimate(rated.join(hot, "movie_id", "left_anti").repartition(tasks, "movie_id"))
+    return only_known(estimate(rated.join(hot, "movie_id", "left_semi")).unionByName(others), catalog)
 
 
 def _weighted_median(value: Column, weight: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from reelhouse.operators import approx
 from reelhouse.operators import ratings as RT
 
 FEED = "user_id long, movie_id long, rating double, rated_at long"
@@ -33,3 +34,11 @@ def test_monthly_users_are_dealt_out_first(feed, monkeypatch):
     assert dealt_over(months, 20)
     assert [(str(r.month), r.ratings, r.users) for r in months.orderBy("month").collect()] == [
         ("1970-01-01", 30, 7), ("1970-02-01", 10, 7)]
+
+
+def test_movies_are_brought_together_before_their_raters_are_estimated(spark, feed, monkeypatch):
+    monkeypatch.setattr(approx, "MOVIES_PER_TASK", 1)
+    catalog = spark.createDataFrame([(n, f"M{n}", None) for n in range(9)], "movie_id long, title string, genres string")
+    raters = approx.approx_distinct_raters(catalog, feed)
+    assert dealt_over(raters, 9)
+    assert {tuple(r) for r in raters.collect()} == {(n, 8, 7) for n in range(5)}
