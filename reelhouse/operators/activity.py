@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.ratings import only_known
+from reelhouse.operators.ratings import only_known, tasks_for
 
 # Users' histories are cut at these times, so that a very active user is many tasks' work.
 RANGE_SECONDS = 30 * 86_400
@@ -82,8 +82,8 @@ def weekly_movie_charts(catalog: DataFrame, ratings: DataFrame, k: int = 10) ->
     any ranking, so the windows see one row per movie and week.
     """
     day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86_400).cast("int"))
-    raters = (ratings.where("movie_id IS NOT NULL")
-              .select(F.trunc(day, "week").alias("week_start"), "movie_id", "user_id").distinct())
+    rated = ratings.where("movie_id IS NOT NULL").select(F.trunc(day, "week").alias("week_start"), "movie_id", "user_id")
+    raters = rated.repartition(tasks_for(ratings), *rated.columns).distinct()
     counts = only_known(raters.groupBy("week_start", "movie_id").agg(F.count("*").alias("users")), catalog)
     place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("users"), "movie_id"))
     charts = counts.withColumn("rank", place).where(F.col("rank") <= k)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelhouse.operators import approx
+from reelhouse.operators import activity, approx
 from reelhouse.operators import ratings as RT
 
 FEED = "user_id long, movie_id long, rating double, rated_at long"
@@ -42,3 +42,11 @@ def test_movies_are_brought_together_before_their_raters_are_estimated(spark, fe
     raters = approx.approx_distinct_raters(catalog, feed)
     assert dealt_over(raters, 9)
     assert {tuple(r) for r in raters.collect()} == {(n, 8, 7) for n in range(5)}
+
+
+def test_weekly_raters_are_dealt_out_first(spark, feed, monkeypatch):
+    monkeypatch.setattr(RT, "ROWS_PER_TASK", 2)
+    catalog = spark.createDataFrame([(n, f"M{n}", None) for n in range(9)], "movie_id long, title string, genres string")
+    charts = activity.weekly_movie_charts(catalog, feed.where("rated_at < 300000"), k=1)
+    assert dealt_over(charts, 4)
+    assert [(str(r.week_start), r.movie_id, r.users) for r in charts.collect()] == [("1969-12-29", 0, 1)]
