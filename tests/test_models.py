@@ -77,6 +77,22 @@ def test_als_beats_movie_means_on_held_out_pairs(spark, sf01):
     assert model <= 0.97 * baseline, (model, baseline)
 
 
+def test_bias_rounds_do_not_shuffle_the_pairs(spark, monkeypatch):
+    from reelhouse.operators import ml
+    monkeypatch.setattr(ml, "BIASES_AT_ONCE", 3)
+    # Made-up pairs of seven users and five movies.
+    pairs = spark.createDataFrame([(u, m, 1, float(1 + (u + m) % 5)) for u in range(7) for m in range(5)],
+                                  "user_id long, movie_id long, n long, s double")
+    biases = spark.createDataFrame([(m, m / 10) for m in range(5)], "movie_id long, b double")
+    dealt = ml._dealt(pairs, "user_id", "movie_id", 2)
+    step = ml._bias_step(dealt, biases, "movie_id", "user_id", 3.0, 10.0)
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("hashpartitioning") == 1
+    want = {u: sum(1 + (u + m) % 5 - 3 - m / 10 for m in range(5)) / 15 for u in range(7)}
+    got = {r.user_id: r.b for r in step.collect()}
+    assert got.keys() == want.keys() and all(abs(got[u] - want[u]) < 1e-12 for u in want)
+
+
 def test_external_rating_regression_beats_the_mean(spark, sf01):
     got = jobs.imdb_rating_regression(spark, sf01).collect()
     assert got and all(p.movie_id % 5 == 0 for p in got)
