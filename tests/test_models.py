@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 
 from reelhouse.plans import expected_sql as X
 from reelhouse.operators.genres import genre_pairs
@@ -93,6 +94,33 @@ def test_bias_rounds_do_not_shuffle_the_pairs(spark, monkeypatch):
     assert got.keys() == want.keys() and all(abs(got[u] - want[u]) < 1e-12 for u in want)
 
 
+def test_recommendations_are_the_best_of_all_unseen_movies(spark, monkeypatch):
+    from reelhouse.operators import ml
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(40, 4)).astype("float32"), rng.normal(size=(300, 4)).astype("float32")
+    items[:, 3] *= 5
+    seen = {(u, int(m)) for u in range(40) for m in rng.choice(300, 295 if u == 7 else 60, replace=False)}
+    monkeypatch.setattr(ml, "USERS_SCORED", 8)
+    monkeypatch.setattr(ml, "ITEMS_SCORED", 16)
+    cell = pd.concat([
+        pd.DataFrame({"kind": 0, "id": range(40), "other": -1, "f": list(users)}),
+        pd.DataFrame({"kind": 1, "id": range(300), "other": -1, "f": list(items)}),
+        pd.DataFrame([(2, u, m, None) for u, m in seen], columns=["kind", "id", "other", "f"])])
+    got = ml._score_cell(10)(cell)
+    scores = users.astype(float) @ items.astype(float).T
+    for u in range(40):
+        want = sorted((m for m in range(300) if (u, m) not in seen), key=lambda m: -scores[u, m])[:10]
+        assert set(got[got.user_id == u].movie_id) == set(want)
+
+    def factors(table):
+        return spark.createDataFrame([(n, f.tolist()) for n, f in enumerate(table)], "id long, f array<float>")
+    few = ml.recommend_unseen(factors(users), factors(items), spark.createDataFrame(sorted(seen), "user_id long, movie_id long"),
+                              k=3, users_per_block=15, items_per_block=100).collect()
+    assert {(r.user_id, r["rank"]): r.movie_id for r in few} == {
+        (u, n + 1): m for u in range(40) for n, m in enumerate(sorted(
+            (m for m in range(300) if (u, m) not in seen), key=lambda m: -scores[u, m])[:3])}
+
+
 def test_external_rating_regression_beats_the_mean(spark, sf01):
     got = jobs.imdb_rating_regression(spark, sf01).collect()
     assert got and all(p.movie_id % 5 == 0 for p in got)
