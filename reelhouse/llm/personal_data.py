@@ -8,14 +8,16 @@ run of neighbouring digit groups that is long enough.  Boosted trees judge them
 by format and context, and a threshold per kind, calibrated on texts that the
 trees have not seen, picks what to add.
 
-The trees learn from the strict finds themselves.  What makes a find strict (a
+The trees learn from the strict finds of all texts.  What makes a find strict (a
 leading plus sign with its country code, the at sign) is hidden from them, so
-that they learn what the rest looks like.
+that they learn what the rest looks like.  Descriptions are coarse, so however
+many texts there are, few different ones have to be counted.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import batched
 
@@ -30,12 +32,12 @@ from reelhouse.llm.boosting import chances, fit_trees
 ship_by_value(__name__)
 
 KINDS = ("email", "ip", "card", "phone")
-# Texts to learn from, about, chosen by hash.
-SAMPLE_TEXTS = 20_000
 PRECISION = 0.98
 LEAST_EXAMPLES = 20
 # Candidates judged at a time, which bounds the memory for texts full of numbers.
 JUDGED = 20_000
+# Descriptions count no further; the longest number has 19 digits.
+COUNTED = 20
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -161,41 +163,51 @@ def describe(text: str, start: int, kind: int, end: int) -> list[float]:
     digits = "".join(DIGIT.findall(body))
     groups = re.findall(r"[0-9]+", body)
     before, after = text[max(0, start - 1):start], text[end:end + 1]
-    return [kind, len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
-            len(digits) / len(body), body.count("."), body.count("-"), body.count(" "), body.count("("),
-            body.count(",") + body.count("/"), float(len(digits) > 12 and passes_luhn(digits)),
-            max((int(g[:9]) for g in groups), default=0) if kind == 1 else 0,
+    counts = (len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
+              body.count("."), body.count("-"), body.count(" "), body.count("("), body.count(",") + body.count("/"))
+    return [kind, *[min(n, COUNTED) for n in counts], round(len(digits) / len(body), 1),
+            float(len(digits) > 12 and passes_luhn(digits)),
+            float(kind == 1 and any(int(g) > 255 for g in groups)),
             float(before.isalnum()), float(after.isalnum()), float(before in ("=", "\"", "/", "#", ".")),
             float(any(c.isupper() for c in body))]
 
 
-def fit_personal_data(docs: DataFrame, text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> dict:
-    """Trees and a threshold per kind, learnt from about ``sample_texts`` rows of ``docs``."""
-    share = sample_texts / max(docs.count(), 1)
-    drawn = docs.select(F.col(text_col).alias("text")).where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < share)
-
+def fit_personal_data(docs: DataFrame, text_col: str = "text") -> dict:
+    """Trees and a threshold per kind, learnt from all texts of ``docs``."""
     def run(batches):
+        def counted():
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(map(list, seen)), pa.list_(pa.float64())), pa.array(seen.values(), pa.int64())], ["example", "n"])
+
+        seen = Counter()
         for batch in batches:
-            texts = filter(None, batch.column("text").to_pylist())
-            for rows in batched((x for text in texts for x in examples(text)), JUDGED):
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["example"])
+            for text in filter(None, batch.column("text").to_pylist()):
+                seen.update(map(tuple, examples(text)))
+                if len(seen) >= JUDGED:
+                    yield counted()
+                    seen.clear()
+        yield counted()
 
     # Most candidates look alike, so equal ones travel as one row with their number.
-    seen = drawn.mapInArrow(run, "example array<double>").groupBy("example").count().orderBy("example").collect()
-    if not seen:
+    seen = (docs.select(F.col(text_col).alias("text")).mapInArrow(run, "example array<double>, n long")
+            .groupBy("example").agg(F.sum("n").alias("n")).orderBy("example").toArrow())
+    if not seen.num_rows:
         return {"trees": [], "thresholds": [2.0] * len(KINDS)}
-    table = np.repeat(np.array([r["example"] for r in seen], float), [r["count"] for r in seen], axis=0)
+    table = seen.column("example").combine_chunks().flatten().to_numpy().reshape(seen.num_rows, -1)
+    times = seen.column("n").to_numpy().astype(float)
     x, y, apart = table[:, :-2], table[:, -2], table[:, -1] == 1
-    trees = fit_trees(x[~apart], y[~apart])
-    sure, thresholds = chances(trees, x[apart]), []
+    trees = fit_trees(x[~apart], y[~apart], times[~apart])
+    x, y, times = x[apart], y[apart], times[apart]
+    sure, thresholds = chances(trees, x), []
     for kind in range(len(KINDS)):
-        of_kind = x[apart][:, 0] == kind
-        order = np.argsort(-sure[of_kind], kind="stable")
-        right = np.cumsum(y[apart][of_kind][order]) / np.arange(1, of_kind.sum() + 1)
-        good = np.flatnonzero(right >= PRECISION)
-        enough = len(good) and good[-1] + 1 >= LEAST_EXAMPLES
-        thresholds.append(max(0.5, float(sure[of_kind][order][good[-1]])) if enough else 2.0)
+        of_kind = np.flatnonzero(x[:, 0] == kind)
+        order = of_kind[np.argsort(-sure[of_kind], kind="stable")]
+        so_far = np.cumsum(times[order])
+        # Equally likely candidates are picked together or not at all.
+        last = np.diff(sure[order], append=-1.0) != 0
+        good = np.flatnonzero(last & (np.cumsum((times * y)[order]) >= PRECISION * so_far))
+        enough = len(good) and so_far[good[-1]] >= LEAST_EXAMPLES
+        thresholds.append(max(0.5, float(sure[order[good[-1]]])) if enough else 2.0)
     return {"trees": trees, "thresholds": thresholds}
 
 

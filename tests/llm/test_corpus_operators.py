@@ -274,6 +274,14 @@ def test_other_spellings_of_personal_data_are_added_and_redacted(spark):
         "call [phone], [phone] now", "or [phone], [phone] now"]
 
 
+def test_rare_personal_data_in_a_large_corpus_is_learnt(spark):
+    # Made-up phone numbers from the range reserved for fiction, in one text of 1,700.
+    texts = [f"call {'x' * (n % 9)} +1 (415) 555-01{n:02d} now" for n in range(10, 70)]
+    rare = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = personal_data.fit_personal_data(rare.union(spark.range(100_000).selectExpr("'nothing here'")))
+    assert model["thresholds"][personal_data.KINDS.index("phone")] <= 1
+
+
 def test_each_number_of_a_list_is_a_candidate():
     # Made-up phone numbers, a date and a card number for tests.
     for number, kind in (("555-010-7788", 3), ("1.555.010.7788", 3), ("4111 1111 1111 1111", 2)):
