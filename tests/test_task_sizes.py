@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from reelhouse.operators import activity, approx
+from reelhouse.operators import activity, approx, ml
 from reelhouse.operators import ratings as RT
+from reelhouse.streaming import jobs as streams
 
 FEED = "user_id long, movie_id long, rating double, rated_at long"
 
@@ -50,3 +51,10 @@ def test_weekly_raters_are_dealt_out_first(spark, feed, monkeypatch):
     charts = activity.weekly_movie_charts(catalog, feed.where("rated_at < 300000"), k=1)
     assert dealt_over(charts, 4)
     assert [(str(r.week_start), r.movie_id, r.users) for r in charts.collect()] == [("1969-12-29", 0, 1)]
+
+
+def test_copies_of_movies_are_dealt_out_once_for_all_batches(spark):
+    catalog = spark.createDataFrame([(1, "A (1999)", "Y|X")], "movie_id long, title string, genres string")
+    copies = streams.movie_copies(catalog)
+    assert dealt_over(copies, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert {tuple(r) for r in copies.collect()} == {(1, "A (1999)", 1999, "X, Y", n) for n in range(streams.SALTS)}
