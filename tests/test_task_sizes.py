@@ -58,3 +58,11 @@ def test_copies_of_movies_are_dealt_out_once_for_all_batches(spark):
     copies = streams.movie_copies(catalog)
     assert dealt_over(copies, int(spark.conf.get("spark.sql.shuffle.partitions")))
     assert {tuple(r) for r in copies.collect()} == {(1, "A (1999)", 1999, "X, Y", n) for n in range(streams.SALTS)}
+
+
+def test_taste_profiles_are_stored_for_all_rounds(spark, feed):
+    pairs = spark.createDataFrame([(n, g) for n in range(4) for g in ("X", f"Y{n % 2}")], "movie_id long, genre_name string")
+    clusters = ml.user_taste_clusters(feed, pairs, k=2)
+    assert "Exchange" not in clusters._jdf.queryExecution().executedPlan().toString()
+    assert {r.user_id: r.ratings for r in clusters.collect()} == {
+        u: sum(n % 7 == u and n % 5 < 4 for n in range(40)) for u in range(7)}
