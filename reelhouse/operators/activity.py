@@ -17,11 +17,14 @@ def rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
 
     Sittings are found within ranges of time and stitched at the edges.  Of
     each range only the edges count for that: its first and last rating, and
-    when the last sitting in it began.
+    when the last sitting in it began.  Rows are dealt over tasks in proportion
+    to the feed, first by user and range, then by sitting.
     """
+    tasks = tasks_for(ratings)
     piece = F.floor(F.col("rated_at") / RANGE_SECONDS)
     in_piece = Window.partitionBy("user_id", "piece").orderBy("rated_at")
-    rows = ratings.select("user_id", "movie_id", "rating", "rated_at", piece.alias("piece"))
+    rows = ratings.select("user_id", "movie_id", "rating", "rated_at", piece.alias("piece")).repartition(
+        tasks, "user_id", "piece")
     before = F.lag("rated_at").over(in_piece)
     rows = rows.withColumn("opens", F.when(before.isNull() | (F.col("rated_at") - before > gap), F.col("rated_at")))
     rows = rows.withColumn("began", F.last("opens", ignorenulls=True).over(in_piece))
@@ -35,11 +38,13 @@ def rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
     own = F.when(~F.col("goes_on") | (F.col("last_began") > F.col("first_at")), F.col("last_began"))
     carried = F.last("own", ignorenulls=True).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
     edges = edges.withColumn("own", own).withColumn("carried", carried).where("goes_on").select(
-        "user_id", "piece", F.col("first_at").alias("began"), "carried")
+        "user_id", "piece", "first_at", "carried")
 
-    stitched = rows.join(edges, ["user_id", "piece", "began"], "left")
-    started = F.coalesce("carried", "began").alias("started_at")
-    return stitched.groupBy("user_id", started).agg(
+    # Only the first sitting of a range can go on from an earlier one.
+    carried = F.when(F.col("began") == F.col("first_at"), F.col("carried"))
+    stitched = rows.join(edges, ["user_id", "piece"], "left").select(
+        "user_id", F.coalesce(carried, "began").alias("started_at"), "rated_at", "movie_id", "rating")
+    return stitched.repartition(tasks, "user_id", "started_at").groupBy("user_id", "started_at").agg(
         F.max("rated_at").alias("ended_at"), F.count("*").alias("ratings"), F.count_distinct("movie_id").alias("movies"),
         (F.sum("rating") / F.count("*")).alias("avg_rating")).select(
         "user_id", F.timestamp_seconds("started_at").alias("started_at"), F.timestamp_seconds("ended_at").alias("ended_at"),

@@ -66,3 +66,11 @@ def test_taste_profiles_are_stored_for_all_rounds(spark, feed):
     assert "Exchange" not in clusters._jdf.queryExecution().executedPlan().toString()
     assert {r.user_id: r.ratings for r in clusters.collect()} == {
         u: sum(n % 7 == u and n % 5 < 4 for n in range(40)) for u in range(7)}
+
+
+def test_sittings_are_dealt_out_first(feed, monkeypatch):
+    monkeypatch.setattr(RT, "ROWS_PER_TASK", 2)
+    sittings = activity.rating_sessions(feed, gap=90_000 * 7)
+    assert dealt_over(sittings, 20)
+    # Each user rates every 7 * 90,000 seconds, across the edges of ranges.
+    assert {(r.user_id, r.ratings, r.movies) for r in sittings.collect()} == {(u, 6 if u < 5 else 5, 5) for u in range(7)}
