@@ -13,7 +13,8 @@ from reelhouse.functions import responses as R
 from reelhouse.operators.catalog import parse_titles
 from reelhouse.operators.deliveries import ROW, newest_rows
 from reelhouse.operators.lookup import KEY, key_match
-from reelhouse.operators.running import with_earlier
+from reelhouse.operators.ratings import tasks_for
+from reelhouse.operators.running import in_ranges, with_earlier
 
 
 def enrichment_history(lookup: DataFrame) -> DataFrame:
@@ -51,6 +52,7 @@ def ratings_as_known_then(catalog: DataFrame, ratings: DataFrame, lookup: DataFr
     delivered = newest_rows(deliveries).drop("arrived_at")
     feed = ratings.select(*[F.lit(None).cast("long").alias(c) for c in ROW], "user_id", "movie_id", "rating", "rated_at")
     known = delivered.select(*feed.columns).unionByName(feed).where("movie_id IS NOT NULL").withColumn("one", F.lit(1))
+    known = in_ranges(known, "movie_id", "rated_at", tasks_for(ratings) + tasks_for(deliveries))
     counted = with_earlier(known, "movie_id", "rated_at", ["one", "rating"]).where("batch_id IS NOT NULL")
     nameless = delivered.where("movie_id IS NULL").select(
         *feed.columns, F.lit(0).cast("long").alias("earlier_one"), F.lit(0.0).alias("earlier_rating"))
@@ -73,11 +75,10 @@ def movie_reputation_changes(ratings: DataFrame, min_side: int = 20) -> DataFram
     Strength grows with the difference of the means and with the number of
     ratings on the smaller side; each side needs ``min_side`` of them.
     """
-    moments = ratings.where("movie_id IS NOT NULL").groupBy("movie_id", "rated_at").agg(
+    rated = ratings.where("movie_id IS NOT NULL").select("movie_id", "rated_at", "rating")
+    moments = in_ranges(rated, "movie_id", "rated_at", tasks_for(ratings)).groupBy("movie_id", "_range", "rated_at").agg(
         F.count("*").alias("n"), F.sum("rating").alias("stars"))
-    totals = moments.groupBy("movie_id").agg(F.sum("n").alias("all_n"), F.sum("stars").alias("all_stars"))
-    totals = totals.where(F.col("all_n") >= 2 * min_side)
-    splits = with_earlier(moments.join(totals, "movie_id"), "movie_id", "rated_at", ["n", "stars"]).select(
+    splits = with_earlier(moments, "movie_id", "rated_at", ["n", "stars"]).select(
         "movie_id", "rated_at", F.col("earlier_n").alias("before"), (F.col("all_n") - F.col("earlier_n")).alias("since"),
         "earlier_stars", "all_stars").where((F.col("before") >= min_side) & (F.col("since") >= min_side))
     avg_before = F.col("earlier_stars") / F.col("before")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelhouse.operators import activity, approx, ml
+from reelhouse.operators import activity, approx, history, ml
 from reelhouse.operators import ratings as RT
 from reelhouse.streaming import jobs as streams
 
@@ -74,3 +75,13 @@ def test_sittings_are_dealt_out_first(feed, monkeypatch):
     assert dealt_over(sittings, 20)
     # Each user rates every 7 * 90,000 seconds, across the edges of ranges.
     assert {(r.user_id, r.ratings, r.movies) for r in sittings.collect()} == {(u, 6 if u < 5 else 5, 5) for u in range(7)}
+
+
+def test_moments_are_dealt_out_first(feed, monkeypatch):
+    monkeypatch.setattr(RT, "ROWS_PER_TASK", 2)
+    # Made-up change of mind about all movies, halfway.
+    changed = feed.withColumn("rating", F.when(F.col("rated_at") < 20 * 90_000, 1.0).otherwise(5.0))
+    changes = history.movie_reputation_changes(changed, min_side=2)
+    assert dealt_over(changes, 20)
+    assert {(r.movie_id, r.ratings_before, r.ratings_since, r.avg_before, r.avg_since) for r in changes.collect()} == {
+        (m, 4, 4, 1.0, 5.0) for m in range(5)}
