@@ -35,6 +35,8 @@ ROUNDS = 3
 LONGEST_PIECE = 12
 LONGEST_WORD = 40
 CACHED_WORDS = 400_000
+# New words computed at once; their sums hold a number for every position and language.
+NEW_WORDS = 2_000
 # Below every learnt probability: a character that the vocabulary lacks.
 STRANGE = 1e-7
 # Words that count as one piece of evidence: neighbouring words are not independent.
@@ -190,7 +192,9 @@ def _scorer(model: dict):
     def score(texts: list[str | None]) -> np.ndarray:
         split = [words_of(t) for t in texts]
         new = list({w for words in split for w in words} - rows.keys())
-        fresh = Pieces(vocabulary, new).log_chances(model["shares"]).astype(np.float32) if new else table[:0]
+        fresh = np.concatenate([table[:0], *[
+            Pieces(vocabulary, new[n:n + NEW_WORDS]).log_chances(model["shares"]).astype(np.float32)
+            for n in range(0, len(new), NEW_WORDS)]])
         room = min(len(new), CACHED_WORDS - len(rows))
         table[len(rows):len(rows) + room] = fresh[:room]
         known = len(rows)

@@ -353,3 +353,23 @@ def test_any_white_space_is_encoded_as_the_tokenizer_does():
     marks = ["a", "b", "é", "'s", ".", "1", " ", " ", "\n", "\n", "\n\n", "\t", "\r", "\x1c", "\u00a0", "\u2028"]
     texts = ["".join(rng.choices(marks, k=rng.randint(0, 9))) for _ in range(20_000)]
     assert encoder.encode(texts) == encoder.whole(texts)
+
+
+def test_new_words_are_scored_in_bounded_blocks(monkeypatch):
+    pieces = sorted({language.START, language.START + "ab", *"abcdefgh"})
+    shares = language.learn_pieces(pieces, [Counter({"ab": 3, "cd": 1}), Counter({"gh": 2})])
+    blocks = []
+
+    class Counted(language.Pieces):
+        def __init__(self, vocabulary, words):
+            blocks.append(len(words))
+            super().__init__(vocabulary, words)
+
+    monkeypatch.setattr(language, "NEW_WORDS", 2)
+    monkeypatch.setattr(language, "Pieces", Counted)
+    texts = ["ab cd ef", None, "gh ab fg abc"]
+    got = language._scorer({"languages": ["x", "y"], "pieces": pieces, "shares": shares})(texts)
+    assert sorted(blocks) == [2, 2, 2]
+    single = {w: language.Pieces(language.Vocabulary(pieces), [w]).log_chances(shares)[0] for w in "ab cd ef gh fg abc".split()}
+    for text, sums in zip(texts, got):
+        assert np.allclose(sums, sum(single[w] for w in text.split()), atol=1e-4) if text else np.isnan(sums).all()
